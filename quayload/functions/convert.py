@@ -144,20 +144,14 @@ def parse_date(text: Column, mask: str = DEFAULT_DATE_MASK) -> Column:
     """
     pattern, names = mask_pattern(mask)
     t = F.trim(text)
-    parts = {
-        name: F.regexp_extract(t, pattern, k + 1) for k, name in enumerate(names)
-    }
+    # The mask fixes the order of the numbers, so the digit runs are the parts.
+    numbers = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
 
     def part(name: str) -> Column:
-        if name not in parts:
+        if name not in names:
             return F.lit(0)
-        raw = parts[name]
-        return F.when(raw == "", F.lit(0)).otherwise(raw.cast("int"))
-
-    y, m, d = part("year"), part("month"), part("day")
-    hh, mi, ss = part("hour"), part("minute"), part("second")
-    month_ok = m.between(1, 12) & (y >= 1)
-    first_of_month = F.make_date(F.when(month_ok, y).otherwise(F.lit(2000)), F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
-    day_ok = d.between(F.lit(1), F.dayofmonth(F.last_day(first_of_month)))
-    ok = t.rlike(pattern) & month_ok & day_ok & hh.between(0, 23) & mi.between(0, 59) & ss.between(0, 59)
-    return F.when(ok, F.make_timestamp_ntz(y, m, d, hh, mi, ss))
+        return F.coalesce(F.get(numbers, names.index(name)).cast("int"), F.lit(0))
+
+    y = part("year")
+    ts = F.try_make_timestamp_ntz(y, part("month"), part("day"), part("hour"), part("minute"), part("second"))
+    return F.when(t.rlike(pattern) & (y >= 1), ts)
