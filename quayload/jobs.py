@@ -64,7 +64,7 @@ def discover_load_set(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "csv_lines")
     tc = table(spark, data_dir, "table_columns")
     specs = collect_specs(tc)
-    bindings = scan_ops.collect_bindings(lines, tc, specs)
+    bindings = scan_ops.collect_bindings(lines, specs)
     return scan_ops.discover_load_set(lines, bindings, set(specs))
 
 

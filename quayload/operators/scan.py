@@ -205,27 +205,41 @@ class Binding:
         return len(self.header)
 
 
-def collect_bindings(lines: DataFrame, table_columns: DataFrame, specs: dict[str, TableSpec], root: str = DEFAULT_ROOT) -> dict[str, Binding]:
-    """Bindings of every CSV table, keyed by table name (one small row per header field)."""
-    rows = bind_header(lines, table_columns, root).orderBy("table_name", "position").collect()
-    out: dict[str, list] = {}
-    for r in rows:
-        out.setdefault(r["table_name"], []).append(r)
-    names = {r["table_name"] for r in headers(lines, root).select("table_name").collect()}
-    result: dict[str, Binding] = {}
-    for name in sorted(names):
-        rs = out.get(name, [])
-        spec = specs.get(name)
-        cols = tuple(
-            (spec.column(r["column_name"]) if (spec is not None and r["status"] == "bound") else None) for r in rs
-        )
-        result[name] = Binding(
-            table_name=name,
-            header=tuple(r["header_name"] for r in rs),
-            columns=cols,
-            statuses=tuple(r["status"] for r in rs),
-        )
-    return result
+def bind(table_name: str, header: list[str | None] | None, spec: TableSpec | None) -> Binding:
+    """Bind one parsed header to a target specification, as :func:`bind_header` does."""
+    names = list(header or [])
+    columns: list[ColumnSpec | None] = []
+    statuses: list[str] = []
+    seen: set[str] = set()
+    for h in names:
+        c = spec.column(h) if (spec is not None and h is not None) else None
+        if spec is None:
+            status = "no_table"
+        elif c is None:
+            status = "unknown"
+        elif c.column_name in seen:
+            status = "repeated"
+        elif not c.supported:
+            status = "unsupported"
+        else:
+            status = "bound"
+        if c is not None:
+            seen.add(c.column_name)
+        columns.append(c if status == "bound" else None)
+        statuses.append(status)
+    return Binding(table_name, tuple(names), tuple(columns), tuple(statuses))
+
+
+def collect_bindings(lines: DataFrame, specs: dict[str, TableSpec], root: str = DEFAULT_ROOT) -> dict[str, Binding]:
+    """Bindings of every CSV table, keyed by table name.
+
+    Only the headers (one small row per table) reach the driver.
+    """
+    rows = headers(lines, root).collect()
+    return {
+        r["table_name"]: bind(r["table_name"], None if r["header_malformed"] else r["header"], specs.get(r["table_name"]))
+        for r in sorted(rows, key=lambda r: r["table_name"])
+    }
 
 
 def discover_load_set(lines: DataFrame, bindings: dict[str, Binding], has_target: set[str], root: str = DEFAULT_ROOT) -> DataFrame:

@@ -58,6 +58,15 @@ def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK,
     none = F.lit(None).cast("string")
     present = f.isNotNull()
     nbytes = byte_length(f)
+    if c.data_type == "NUMBER" and c.spark_type in ("double", "float"):
+        good_syntax = is_number_text(f)
+        approx = F.trim(f).try_cast("double")
+        finite = approx.isNotNull() & ~F.abs(approx).eqNullSafe(F.lit(float("inf")))
+        return FieldCheck(
+            value=F.when(finite, approx).cast(c.spark_type),
+            staging=F.when(present & ~good_syntax, F.lit("bad_number")),
+            conversion=F.when(present & good_syntax & ~finite, F.lit("numeric_overflow")),
+        )
     if c.data_type == "NUMBER":
         exact = to_exact_number(f, c.precision, c.scale)
         good_syntax = is_number_text(f)
@@ -67,8 +76,10 @@ def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK,
             conversion=F.when(present & good_syntax & exact.isNull(), F.lit("numeric_overflow")),
         )
     if c.data_type in ("VARCHAR2", "CHAR"):
-        too_long = nbytes > F.lit(int(c.byte_width or 0))
-        value = pad_char(f, int(c.byte_width or 0)) if c.pad else f
+        if c.byte_width is None:
+            return FieldCheck(f, none, none)
+        too_long = nbytes > F.lit(int(c.byte_width))
+        value = pad_char(f, int(c.byte_width)) if c.pad else f
         return FieldCheck(F.when(~too_long, value), F.when(too_long, F.lit("too_long")), none)
     if c.data_type in ("CLOB", "BLOB"):
         too_long = (nbytes > F.lit(int(lob_bytes))) if lob_bytes is not None else F.lit(False)

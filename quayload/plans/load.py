@@ -46,6 +46,32 @@ from quayload.spec import TableSpec, collect_specs
 RESULT_SCHEMA = "table_name string, status string, rows_read bigint, rows_rejected bigint, rows_loaded bigint, error string"
 REJECT_COLUMNS = ("file_path", "line_no", "table_name", "raw", "column_name", "reason")
 PROVENANCE = ("_source", "_line_no")
+# Marks rows whose key a sequence hook numbered.
+FILLED = "_filled"
+
+
+def apply_hook(spark: SparkSession, hook, table: str, candidate: DataFrame) -> DataFrame:
+    """Run a post-load hook over a whole candidate table.
+
+    ``hook`` is a ``DataFrame -> DataFrame`` function, or the text of one
+    Spark SQL query that reads the candidate as the temporary view
+    ``<table>`` (it may read other tables too).  The result must keep every
+    column of the candidate; provenance columns it drops come back as NULL.
+    """
+    if callable(hook):
+        out = hook(candidate)
+    else:
+        candidate.createOrReplaceTempView(table)
+        out = spark.sql(str(hook))
+    missing = [c for c in candidate.columns if c not in out.columns and not c.startswith("_")]
+    if missing:
+        raise ValueError(f"hook of {table} dropped columns {missing}")
+    return out.select(
+        *[
+            (F.col(c) if c in out.columns else F.lit(None)).cast(candidate.schema[c].dataType).alias(c)
+            for c in candidate.columns
+        ]
+    )
 
 
 @dataclass(frozen=True)
@@ -109,20 +135,26 @@ class Loader:
         date_mask: str = DEFAULT_DATE_MASK,
         strict: bool = False,
         hooks: dict | None = None,
+        specs: dict[str, TableSpec] | None = None,
+        constraints: list[Constraint] | None = None,
+        sequences: bool = True,
     ):
         self.spark = spark
         self.inputs = inputs
         self.work_dir = work_dir.rstrip("/")
         self.date_mask = date_mask
         self.strict = strict
-        self.specs: dict[str, TableSpec] = collect_specs(inputs.table_columns)
-        self.bindings: dict[str, Binding] = collect_bindings(inputs.lines, inputs.table_columns, self.specs, inputs.root)
-        self.constraints: list[Constraint] = collect_constraints(inputs.table_constraints)
+        self.specs: dict[str, TableSpec] = specs if specs is not None else collect_specs(inputs.table_columns)
+        self.bindings: dict[str, Binding] = collect_bindings(inputs.lines, self.specs, inputs.root)
+        self.constraints: list[Constraint] = (
+            constraints if constraints is not None else collect_constraints(inputs.table_constraints)
+        )
+        seq_rows = inputs.key_sequences.collect() if (sequences and inputs.key_sequences is not None) else []
         self.sequences: dict[str, Sequence] = {
             r["table_name"].lower(): Sequence(r["sequence_name"], r["table_name"].lower(), r["column_name"].lower(), int(r["increment_by"]))
-            for r in inputs.key_sequences.collect()
+            for r in seq_rows
         }
-        start_numbers = {r["sequence_name"]: int(r["last_number"]) for r in inputs.key_sequences.collect()}
+        start_numbers = {r["sequence_name"]: int(r["last_number"]) for r in seq_rows}
         self.state = state or LoadState(spark, f"{self.work_dir}/warehouse")
         self.state.initialize({t: [p] for t, p in inputs.targets.items()}, start_numbers)
         self.schemas: dict[str, StructType] = {}
@@ -180,36 +212,46 @@ class Loader:
         by_name = {c.column_name: c for c in spec.columns}
         acc = run.staged.where(F.col("reject").isNull())
         acc = acc.withColumn("_source", F.col("file_path")).withColumn("_line_no", F.col("line_no"))
-        return widen(acc, b, self.schemas[run.name], by_name, keep=PROVENANCE)
+        acc = acc.withColumn(FILLED, F.lit(False))
+        return widen(acc, b, self.schemas[run.name], by_name, keep=PROVENANCE + (FILLED,))
 
     def build_candidate(self, run: TableRun, snap: Snapshot) -> None:
-        """Append, hook and write the new rows as an unpublished segment."""
+        """Append, number NULL keys, run the hook and write an unpublished segment.
+
+        Only the new rows are rewritten unless the hook must see the whole
+        candidate (a user hook, or existing rows with NULL keys); then the
+        segment replaces the table.
+        """
         name = run.name
         new = self.accepted_rows(run)
         seq = self.sequences.get(name)
         hook = self.hooks.get(name)
         run.segment = self.state.segment_path(name)
-        if hook is not None:
-            cand = self.candidate_frame(name, snap, new)
-            hook(cand).write.mode("overwrite").parquet(run.segment)
-            run.rewrite = True
-        elif seq is not None:
-            existing_nulls = self.existing(name, snap).where(F.col(seq.column).isNull()).limit(1).count()
-            base = self.candidate_frame(name, snap, new) if existing_nulls else new
+        whole = hook is not None
+        if seq is not None and not whole:
+            whole = self.existing(name, snap).where(F.col(seq.column).isNull()).limit(1).count() > 0
+        base = self.candidate_frame(name, snap, new) if whole else new
+        if seq is not None:
+            pk = primary_key(self.constraints, name)
+            order = list(PROVENANCE) + [c for c in (pk.columns if pk else ()) if c in base.columns]
             start = snap.sequences[seq.name] + seq.increment
-            filled = fill_sequence(base, seq.column, start, seq.increment, order_by=["_source", "_line_no", "id"], flag=None)
+            filled = fill_sequence(base.drop(FILLED), seq.column, start, seq.increment, order_by=order, flag=FILLED)
             run.used = filled.used
-            filled.df.write.mode("overwrite").parquet(run.segment)
-            run.rewrite = bool(existing_nulls)
-        else:
-            new.write.mode("overwrite").parquet(run.segment)
+            base = filled.df.select(*base.columns)
+        if hook is not None:
+            base = apply_hook(self.spark, hook, name, base)
+        base.write.mode("overwrite").parquet(run.segment)
+        run.rewrite = whole
         run.new_rows = self.spark.read.parquet(run.segment)
 
     def candidate_frame(self, name: str, snap: Snapshot, new: DataFrame) -> DataFrame:
         old = self.existing(name, snap).select(
-            F.lit("target").alias("_source"), F.lit(0).alias("_line_no"), *[F.col(c) for c in self.schemas[name].names]
+            F.lit("target").alias("_source"),
+            F.lit(0).alias("_line_no"),
+            F.lit(False).alias(FILLED),
+            *[F.col(c) for c in self.schemas[name].names],
         )
-        return old.unionByName(new.select(*PROVENANCE, *self.schemas[name].names))
+        return old.unionByName(new.select(*PROVENANCE, FILLED, *self.schemas[name].names))
 
     def candidate(self, run: TableRun, snap: Snapshot) -> DataFrame:
         """Whole candidate after the hook: existing rows plus the new segment."""
@@ -217,6 +259,24 @@ class Loader:
             return run.new_rows
         return self.candidate_frame(run.name, snap, run.new_rows)
 
+    def candidates(self, names: list[str] | None = None) -> dict[str, DataFrame]:
+        """Whole candidates (after hooks) of every table that binds, unpublished.
+
+        Columns: ``_source`` (``target`` or the file), ``_line_no`` (0 for
+        existing rows), ``_filled`` and the target columns.
+        """
+        runs, _ = self._runs(names)
+        snap = self.state.current()
+        out = {}
+        self.last_runs = runs
+        for run in runs:
+            if run.status == "skipped":
+                continue
+            self.stage_table(run)
+            self.build_candidate(run, snap)
+            out[run.name] = self.candidate(run, snap)
+        return out
+
     def validate(self, run: TableRun, snap: Snapshot, parents: dict[str, DataFrame]) -> None:
         """Count violations of every enabled constraint; fail on any."""
         cand = self.candidate(run, snap)

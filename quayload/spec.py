@@ -122,3 +122,53 @@ def collect_specs(table_columns: DataFrame) -> dict[str, TableSpec]:
             )
         )
     return {name: TableSpec(name, tuple(cols)) for name, cols in grouped.items()}
+
+
+def spec_from_schema(name: str, schema) -> TableSpec:
+    """A specification for a target described only by a Spark schema.
+
+    Strings become unbounded text columns, integral and decimal types exact
+    numbers, doubles and floats approximate numbers read as the nearest
+    double, timestamps and dates zone-free date columns, and binary columns
+    hexadecimal large binaries.  Used for targets that have no catalog rows.
+    """
+    from pyspark.sql import types as T
+
+    cols = []
+    for i, f in enumerate(schema.fields, start=1):
+        t = f.dataType
+        precision = scale = None
+        width = None
+        if isinstance(t, T.StringType):
+            kind = "VARCHAR2"
+        elif isinstance(t, T.DecimalType):
+            kind, precision, scale = "NUMBER", t.precision, t.scale
+        elif isinstance(t, (T.IntegerType, T.ShortType, T.ByteType)):
+            kind, precision, scale = "NUMBER", 9, 0
+        elif isinstance(t, T.LongType):
+            kind = "NUMBER"
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            kind = "NUMBER"
+        elif isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            kind, width = "DATE", DATE_STAGING_BYTES
+        elif isinstance(t, T.BinaryType):
+            kind, width = "BLOB", LOB_STAGING_BYTES
+        else:
+            raise ValueError(f"column {name}.{f.name} has unsupported type {t.simpleString()}")
+        cols.append(
+            ColumnSpec(
+                table_name=name,
+                column_name=f.name.lower(),
+                position=i,
+                data_type=kind,
+                spark_type=t.simpleString(),
+                byte_width=width,
+                pad=False,
+                default_text=None,
+                nullable=f.nullable,
+                supported=True,
+                precision=precision,
+                scale=scale,
+            )
+        )
+    return TableSpec(name, tuple(cols))
