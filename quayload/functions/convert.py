@@ -153,5 +153,7 @@ def parse_date(text: Column, mask: str = DEFAULT_DATE_MASK) -> Column:
         return F.coalesce(F.get(numbers, names.index(name)).cast("int"), F.lit(0))
 
     y = part("year")
-    ts = F.try_make_timestamp_ntz(y, part("month"), part("day"), part("hour"), part("minute"), part("second"))
-    return F.when(t.rlike(pattern) & (y >= 1), ts)
+    sec = part("second")
+    ts = F.try_make_timestamp_ntz(y, part("month"), part("day"), part("hour"), part("minute"), sec)
+    # make_timestamp carries a second of 60 into the next minute; the mask does not.
+    return F.when(t.rlike(pattern) & (y >= 1) & (sec < 60), ts)

@@ -1,44 +1,13 @@
-"""Ready-made jobs over a data folder.
-
-Each job takes ``(spark, data_dir)``, where ``data_dir`` holds one Parquet
-table per name (``<data_dir>/<name>.parquet``): the load directory's lines
-(``csv_lines``), the target catalog (``table_columns``, ``table_constraints``,
-``key_sequences``) and the existing target tables.  Jobs that write (rejects,
-audits, published tables) do so in a fresh folder inside the session's
-``spark.checkpoint.dir``.
-"""
+"""Jobs that scan the load directory and load it into the targets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quayload.jobs.common import bindings, loader, table
 from quayload.operators import scan as scan_ops
-from quayload.plans.load import LoadInputs, Loader
-from quayload.plans.state import new_work_dir
 from quayload.spec import collect_specs, resolve_table_specs
 
-TARGET_TABLES = ("accounts", "bugs", "cases", "contacts", "quotes")
-
-
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def load_inputs(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> LoadInputs:
-    d = data_dir.rstrip("/")
-    return LoadInputs(
-        lines=lines if lines is not None else table(spark, d, "csv_lines"),
-        table_columns=table(spark, d, "table_columns"),
-        table_constraints=table(spark, d, "table_constraints"),
-        key_sequences=table(spark, d, "key_sequences"),
-        targets={t: f"{d}/{t}.parquet" for t in TARGET_TABLES},
-    )
-
-
-def loader(spark: SparkSession, data_dir: str, label: str, lines: DataFrame | None = None, **kw) -> Loader:
-    return Loader(spark, load_inputs(spark, data_dir, lines), new_work_dir(spark, label), **kw)
-
 
 # ------------------------------------------------------------ scanning
 
@@ -54,7 +23,7 @@ def bind_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_ops.bind_header(table(spark, data_dir, "csv_lines"), table(spark, data_dir, "table_columns"))
 
 
-def resolve_table_specs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_table_specs(table(spark, data_dir, "table_columns")).select(
         "table_name", "column_name", "position", "spark_type", "byte_width", "pad", "default_text", "nullable", "supported"
     )
@@ -62,10 +31,8 @@ def resolve_table_specs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_load_set(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "csv_lines")
-    tc = table(spark, data_dir, "table_columns")
-    specs = collect_specs(tc)
-    bindings = scan_ops.collect_bindings(lines, specs)
-    return scan_ops.discover_load_set(lines, bindings, set(specs))
+    specs = collect_specs(table(spark, data_dir, "table_columns"))
+    return scan_ops.discover_load_set(lines, bindings(spark, data_dir, lines), set(specs))
 
 
 # ------------------------------------------------------------ loads

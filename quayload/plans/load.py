@@ -277,6 +277,22 @@ class Loader:
             out[run.name] = self.candidate(run, snap)
         return out
 
+    def stage_all(self, names: list[str] | None = None) -> list[TableRun]:
+        """Stage every table that binds, writing rejects, bad files and audits."""
+        runs, _ = self._runs(names)
+        for run in runs:
+            if run.status != "skipped":
+                self.stage_table(run)
+        return runs
+
+    def rejects(self) -> DataFrame:
+        """Rejected lines written by the staging step, with their reasons."""
+        return self.spark.read.parquet(f"{self.work_dir}/rejects").select(*REJECT_COLUMNS)
+
+    def audit(self) -> DataFrame:
+        """The load audit written by the staging step: rows per table and outcome."""
+        return self.spark.read.parquet(f"{self.work_dir}/audit").select("table_name", "outcome", "rows")
+
     def validate(self, run: TableRun, snap: Snapshot, parents: dict[str, DataFrame]) -> None:
         """Count violations of every enabled constraint; fail on any."""
         cand = self.candidate(run, snap)
