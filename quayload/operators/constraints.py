@@ -176,3 +176,57 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, c: Constraint, parent
 def count_orphans(child: DataFrame, parent: DataFrame, c: Constraint, parent_key: tuple[str, ...]) -> int:
     row = orphan_keys(child, parent, c, parent_key).agg(F.sum("child_rows").alias("n")).collect()[0]
     return int(row["n"] or 0)
+
+
+def _count_row(c: Constraint, counted: DataFrame) -> DataFrame:
+    """A one-row frame naming the constraint, from a frame holding column ``n``."""
+    return counted.select(
+        F.lit(c.name).alias("constraint_name"),
+        F.lit(c.table).alias("table_name"),
+        F.lit(c.kind).alias("constraint_type"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violating_rows"),
+    )
+
+
+def violation_counts(
+    tables: dict[str, DataFrame],
+    rules: list[Constraint],
+    all_constraints: list[Constraint],
+    parents: dict[str, DataFrame] | None = None,
+) -> DataFrame | None:
+    """Rows breaking each constraint, as one lazily unioned frame.
+
+    ``tables`` maps a table to the rows checked (a candidate or the existing
+    rows); ``parents`` maps a parent table to its rows for foreign keys and
+    defaults to ``tables``.  Unique keys count rows whose key is held more
+    than once, plus NULL-key rows for a primary key; CHECK constraints count
+    rows where the condition is false; foreign keys count orphan child rows,
+    or every keyed row when the parent has no rows or no primary key.
+    Columns: constraint_name, table_name, constraint_type, violating_rows.
+    """
+    parents = tables if parents is None else parents
+    parts: list[DataFrame] = []
+    for c in rules:
+        rows = tables.get(c.table)
+        if rows is None:
+            continue
+        if c.kind in ("P", "U"):
+            counted = check_unique(rows, c).agg(F.sum("rows").alias("n"))
+        elif c.kind == "C":
+            counted = rows.agg(F.count(F.when(~F.coalesce(F.expr(c.condition), F.lit(True)), True)).alias("n"))
+        elif c.kind == "R":
+            parent = parents.get(c.parent)
+            pk = primary_key(all_constraints, c.parent) if c.parent else None
+            if parent is None or pk is None:
+                counted = rows.where(~_any_null(c.columns)).agg(F.count(F.lit(1)).alias("n"))
+            else:
+                counted = orphan_keys(rows, parent, c, pk.columns).agg(F.sum("child_rows").alias("n"))
+        else:
+            continue
+        parts.append(_count_row(c, counted))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
