@@ -205,15 +205,18 @@ class Loader:
         ).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
         audit.write.mode("overwrite").parquet(f"{self.work_dir}/audit/table_name={run.name}")
 
-    def accepted_rows(self, run: TableRun) -> DataFrame:
-        """Accepted lines widened to the target row, with their provenance."""
+    def accepted_rows(self, run: TableRun, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Accepted lines widened to the target row, with their provenance.
+
+        ``extra`` names staged columns to keep as well, such as ``arrived_at``.
+        """
         b = self.bindings[run.name]
         spec = self.specs[run.name]
         by_name = {c.column_name: c for c in spec.columns}
         acc = run.staged.where(F.col("reject").isNull())
         acc = acc.withColumn("_source", F.col("file_path")).withColumn("_line_no", F.col("line_no"))
         acc = acc.withColumn(FILLED, F.lit(False))
-        return widen(acc, b, self.schemas[run.name], by_name, keep=PROVENANCE + (FILLED,))
+        return widen(acc, b, self.schemas[run.name], by_name, keep=PROVENANCE + (FILLED,) + tuple(extra))
 
     def build_candidate(self, run: TableRun, snap: Snapshot) -> None:
         """Append, number NULL keys, run the hook and write an unpublished segment.
