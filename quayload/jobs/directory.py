@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayload.jobs.common import bindings, loader, table
+from quayload.plans.load import Loader
+from quayload.plans.state import new_work_dir
 from quayload.operators import scan as scan_ops
 from quayload.spec import collect_specs, resolve_table_specs
 
@@ -55,3 +58,78 @@ def load_directory_phased(spark: SparkSession, data_dir: str) -> DataFrame:
 def dry_run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = loader(spark, data_dir, "dry-run")
     return ld.results(ld.load_tables(dry_run=True))
+
+
+def load_directory_with_hooks(spark: SparkSession, data_dir: str, hooks: dict) -> DataFrame:
+    """The table-by-table load with user hooks run on each whole candidate.
+
+    ``hooks`` maps a table name to a ``DataFrame -> DataFrame`` function or to
+    the text of one Spark SQL query over the temporary view of that name.  A
+    hook runs after the append and the table's sequence numbering, before
+    validation, and replaces only its own table.
+    """
+    ld = loader(spark, data_dir, "load-hooks", hooks=hooks)
+    return ld.results(ld.load_tables())
+
+
+# Example hooks: tidy coded values before validation, the way a data team
+# fixes known export quirks without editing the files.
+NORMALIZE_CODES_HOOKS = {
+    "cases": (
+        "SELECT id, case_number, name, account_id, status, "
+        "CASE WHEN upper(trim(priority)) IN ('P1', 'P2', 'P3') THEN upper(trim(priority)) ELSE priority END AS priority, "
+        "date_entered, description, deleted, _source, _line_no, _filled FROM cases"
+    ),
+    "quotes": (
+        "SELECT id, quote_num, name, account_id, trim(stage) AS stage, total, upper(trim(currency_code)) AS currency_code, "
+        "valid_until, date_entered, deleted, _source, _line_no, _filled FROM quotes"
+    ),
+}
+
+
+def custom_sql_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table-by-table load with the code-tidying SQL hooks of :data:`NORMALIZE_CODES_HOOKS`."""
+    return load_directory_with_hooks(spark, data_dir, NORMALIZE_CODES_HOOKS)
+
+
+def sequence_next_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequence state after the table-by-table load: values used and the new last value.
+
+    The load commits the advanced sequences with the tables it publishes; the
+    result is read back from that written state.
+    """
+    ld = loader(spark, data_dir, "sequences")
+    ld.load_tables()
+    after = ld.state.current().sequences
+    rows = []
+    for r in table(spark, data_dir, "key_sequences").collect():
+        last, inc = int(r["last_number"]), int(r["increment_by"])
+        new_last = int(after.get(r["sequence_name"], last))
+        rows.append((r["sequence_name"], (new_last - last) // inc if inc else 0, new_last))
+    return spark.createDataFrame(rows, "sequence_name string, used bigint, new_last_number bigint")
+
+
+def reload_same_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a second table-by-table load of the same files does to the targets the first left."""
+    first = loader(spark, data_dir, "reload-1")
+    first.load_tables()
+    second = Loader(spark, first.inputs, new_work_dir(spark, "reload-2"), state=first.state)
+    return second.results(second.load_tables())
+
+
+def load_files_since(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+    """Table-by-table load of only the files that arrived after ``cutoff``.
+
+    The filter reads the arrival time of every line, so Parquet statistics on
+    ``arrived_at`` prune whole row groups of older files.
+    """
+    lines = table(spark, data_dir, "csv_lines").where(F.col("arrived_at") > F.lit(cutoff).cast("timestamp_ntz"))
+    ld = loader(spark, data_dir, "since", lines=lines)
+    return ld.results(ld.load_tables())
+
+
+def load_bugs_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bugs table as published by the bugs part of the table-by-table load."""
+    ld = loader(spark, data_dir, "bugs")
+    ld.load_tables(["bugs"])
+    return ld.existing("bugs", ld.state.current())

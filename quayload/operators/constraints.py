@@ -81,6 +81,36 @@ def _all_null(cols: tuple[str, ...]) -> Column:
     return out
 
 
+def duplicate_keys(df: DataFrame, keys: list[str], count_as: str = "rows") -> DataFrame:
+    """Key values held by two or more rows, with their row count.
+
+    Rows whose key is entirely NULL are ignored; otherwise NULLs compare
+    equal, as grouping does.  Partial counts per task collapse a frequent
+    key before the shuffle.
+    """
+    return (
+        df.where(~_all_null(tuple(keys)))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias(count_as))
+        .where(F.col(count_as) > 1)
+    )
+
+
+def missing_parent_rows(child: DataFrame, parent: DataFrame, child_keys: list[str], parent_keys: list[str]) -> DataFrame:
+    """Child rows whose key (no part NULL) matches no parent key.
+
+    The distinct child keys are anti-joined with the distinct parent keys;
+    only the missing keys, when few enough, are broadcast back to the child
+    rows, so neither side is broadcast unchecked.
+    """
+    fk = tuple(child_keys)
+    keyed = child.where(~_any_null(fk))
+    child_distinct = keyed.select(*fk).distinct()
+    parent_distinct = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, fk)]).where(~_any_null(fk)).distinct()
+    missing = bounded_broadcast(child_distinct.join(parent_distinct, on=list(fk), how="left_anti"))
+    return keyed.join(missing, on=list(fk), how="left_semi")
+
+
 def check_unique(candidate: DataFrame, c: Constraint) -> DataFrame:
     """Duplicate key values (and, for a primary key, NULL-key rows).
 
@@ -89,10 +119,7 @@ def check_unique(candidate: DataFrame, c: Constraint) -> DataFrame:
     """
     keys = c.columns
     dups = (
-        candidate.where(~_all_null(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
+        duplicate_keys(candidate, list(keys))
         .select(
             F.lit(c.name).alias("constraint_name"),
             F.lit(c.table).alias("table_name"),

@@ -162,6 +162,9 @@ class Loader:
             path = inputs.targets.get(name)
             self.schemas[name] = spark.read.parquet(path).schema if path else spec_schema(spec.columns)
         self.hooks = hooks or {}
+        # Set when this load stands for one source file of a file stream.
+        self.file_key: str | None = None
+        self.file_arrived = None
 
     # ------------------------------------------------------------ helpers
 
@@ -321,6 +324,12 @@ class Loader:
             run.status, run.error = "failed", broken[0]
 
     def publish(self, runs: list[TableRun], snap: Snapshot) -> None:
+        """Commit the runs' segments and advanced sequences as one new state version.
+
+        When the load stands for one source file (``file_key`` is set), the
+        file's result is recorded in the same version, so a file is either
+        published and recorded or neither.
+        """
         tables, sequences = {}, {}
         for run in runs:
             paths = [run.segment] if run.rewrite else snap.tables.get(run.name, []) + [run.segment]
@@ -328,7 +337,10 @@ class Loader:
             seq = self.sequences.get(run.name)
             if seq is not None and run.used:
                 sequences[seq.name] = snap.sequences[seq.name] + run.used * seq.increment
-        self.state.commit(tables=tables, sequences=sequences)
+        files = None
+        if self.file_key is not None:
+            files = {self.file_key: {"status": "loaded", "arrived_at": self.file_arrived, "rows": [[r.name, "loaded", r.rows_read, r.rows_rejected, r.accepted, None] for r in runs]}}
+        self.state.commit(tables=tables, sequences=sequences, files=files)
 
     # ------------------------------------------------------------ plans
 
