@@ -133,3 +133,25 @@ def load_bugs_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = loader(spark, data_dir, "bugs")
     ld.load_tables(["bugs"])
     return ld.existing("bugs", ld.state.current())
+
+
+# Reference SQL of resolve_table_specs, for comparing results in tests.
+RESOLVE_TABLE_SPECS_SQL = """
+SELECT DISTINCT lower(table_name) AS table_name, lower(column_name) AS column_name,
+       CAST(column_id AS INTEGER) AS position,
+       CASE WHEN data_type IN ('VARCHAR2', 'CHAR', 'CLOB') THEN 'string'
+            WHEN data_type = 'BLOB' THEN 'binary'
+            WHEN data_type = 'DATE' THEN 'timestamp_ntz'
+            WHEN data_type = 'NUMBER' AND data_precision IS NULL THEN 'bigint'
+            WHEN data_type = 'NUMBER' AND coalesce(data_scale, 0) = 0 AND data_precision <= 9 THEN 'int'
+            WHEN data_type = 'NUMBER' THEN 'decimal(' || data_precision || ',' || coalesce(data_scale, 0) || ')'
+       END AS spark_type,
+       CAST(CASE WHEN data_type IN ('VARCHAR2', 'CHAR') THEN data_length
+                 WHEN data_type IN ('CLOB', 'BLOB') THEN 4000
+                 WHEN data_type = 'DATE' THEN 32 END AS INTEGER) AS byte_width,
+       data_type = 'CHAR' AS pad,
+       data_default AS default_text,
+       nullable = 'Y' AS nullable,
+       data_type IN ('VARCHAR2', 'CHAR', 'NUMBER', 'CLOB', 'BLOB', 'DATE') AS supported
+FROM table_columns
+"""

@@ -76,3 +76,13 @@ def rechunk_csv(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     chunks = scan_ops.rechunk_csv(table(spark, data_dir, "csv_lines"), n)
     scan_ops.write_chunks(chunks, new_work_dir(spark, "chunks"))
     return chunks
+
+
+# Reference SQL of update_where, for comparing results in tests.
+UPDATE_WHERE_SQL = """
+SELECT id, case_number, name, account_id,
+       CASE WHEN priority IS NULL THEN coalesce(status, 'New') ELSE status END AS status,
+       CASE WHEN priority IS NULL THEN 'P3' ELSE priority END AS priority,
+       date_entered, description, deleted
+FROM cases
+"""

@@ -51,3 +51,26 @@ def part_name_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_lob_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document texts, as one-line fields, checked against the 4000-byte staging cap."""
     return lob_width_check(table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+# Reference SQL of the checks above, for comparing results in tests.
+LINEITEM_DUPLICATE_KEYS_SQL = """
+SELECT l_orderkey, l_linenumber, count(*) AS rows
+FROM lineitem
+WHERE l_orderkey IS NOT NULL OR l_linenumber IS NOT NULL
+GROUP BY l_orderkey, l_linenumber
+HAVING count(*) > 1
+"""
+
+PART_NAME_WIDTHS_SQL = """
+SELECT p_partkey, CAST(strlen(p_name) AS INTEGER) AS bytes,
+       coalesce(strlen(p_name) > 10, false) AS too_long,
+       CASE WHEN strlen(p_name) <= 10 THEN p_name END AS value
+FROM part
+"""
+
+DOCUMENTS_LOB_WIDTHS_SQL = """
+SELECT doc_id, CAST(strlen(replace(replace(text, chr(13), ' '), chr(10), ' ')) AS BIGINT) AS bytes,
+       coalesce(strlen(replace(replace(text, chr(13), ' '), chr(10), ' ')) > 4000, false) AS too_long
+FROM documents
+"""
