@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from quayload.operators.scan import collect_bindings
 from quayload.plans.load import LoadInputs, Loader
 from quayload.plans.state import new_work_dir
+from quayload.sources.lines import spread
 from quayload.spec import collect_specs
 
 # Tables of the load directory that already exist as targets.
 TARGET_TABLES = ("accounts", "bugs", "cases", "contacts", "quotes")
 
 
+# Tables whose rows are parsed with regular expressions, worth spreading
+# over every core even when stored as a few large files.
+_PARSED = ("csv_lines",)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in _PARSED else df
 
 
 def load_inputs(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> LoadInputs:

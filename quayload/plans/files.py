@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from quayload.operators.constraints import Constraint
 from quayload.plans.load import LoadInputs, Loader, TableRun
-from quayload.sources.lines import materialize_lines, read_load_directory
+from quayload.sources.lines import materialize_lines, read_load_directory, spread
 from quayload.spec import spec_from_schema
 
 
@@ -30,7 +30,7 @@ def folder_loader(
     The folder's lines are read once with their line numbers and written to
     ``work_dir`` so every later step sees the same numbering.
     """
-    lines = materialize_lines(read_load_directory(spark, folder), f"{work_dir.rstrip('/')}/lines")
+    lines = materialize_lines(spread(read_load_directory(spark, folder)), f"{work_dir.rstrip('/')}/lines")
     specs = {name: spec_from_schema(name, schema) for name, schema in schemas.items()}
     inputs = LoadInputs(lines=lines, table_columns=None, table_constraints=None, key_sequences=None, targets={})
     return Loader(spark, inputs, work_dir, specs=specs, constraints=constraints or [], sequences=False, strict=strict)

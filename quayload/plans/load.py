@@ -29,14 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayload.functions.convert import DEFAULT_DATE_MASK
-from quayload.operators.constraints import (
-    Constraint,
-    collect_constraints,
-    count_check_violations,
-    count_orphans,
-    count_unique_violations,
-    primary_key,
-)
+from quayload.operators.constraints import Constraint, collect_constraints, primary_key, violation_counts
 from quayload.operators.scan import DEFAULT_ROOT, Binding, collect_bindings, records
 from quayload.operators.stage import spec_schema, stage, widen
 from quayload.operators.transform import fill_sequence
@@ -300,24 +293,23 @@ class Loader:
         return self.spark.read.parquet(f"{self.work_dir}/audit").select("table_name", "outcome", "rows")
 
     def validate(self, run: TableRun, snap: Snapshot, parents: dict[str, DataFrame]) -> None:
-        """Count violations of every enabled constraint; fail on any."""
+        """Count violations of every enabled constraint in one job; fail on any.
+
+        ``parents`` holds parent candidates (phased loads); other parents are
+        read as published in ``snap``.
+        """
         cand = self.candidate(run, snap)
         rules = self.enabled(run.name)
-        out: dict[str, int] = {}
+        parent_rows: dict[str, DataFrame] = {}
         for c in rules:
-            if c.kind in ("P", "U"):
-                out[c.name] = count_unique_violations(cand, c)
-        out.update(count_check_violations(cand, [c for c in rules if c.kind == "C"]))
-        for c in rules:
-            if c.kind == "R":
-                parent = parents.get(c.parent)
-                if parent is None:
-                    parent = self.existing(c.parent, snap) if c.parent in self.schemas else None
-                pk = primary_key(self.constraints, c.parent)
-                if parent is None or pk is None:
-                    out[c.name] = cand.where(F.col(c.columns[0]).isNotNull()).count()
-                else:
-                    out[c.name] = count_orphans(cand, parent, c, pk.columns)
+            if c.kind == "R" and c.parent and c.parent not in parent_rows:
+                p = parents.get(c.parent)
+                if p is None and c.parent in self.schemas:
+                    p = self.existing(c.parent, snap)
+                if p is not None:
+                    parent_rows[c.parent] = p
+        counts = violation_counts({run.name: cand}, rules, self.constraints, parent_rows)
+        out = {r["constraint_name"]: int(r["violating_rows"]) for r in counts.collect()} if counts is not None else {}
         run.violations = out
         broken = sorted(k for k, v in out.items() if v > 0)
         if broken:

@@ -47,12 +47,22 @@ class Snapshot:
     files: dict[str, dict] = field(default_factory=dict)
 
 
+def _copy(snap: Snapshot) -> Snapshot:
+    return Snapshot(
+        snap.version,
+        {k: list(v) for k, v in snap.tables.items()},
+        dict(snap.sequences),
+        json.loads(json.dumps(snap.files)),
+    )
+
+
 class LoadState:
     """Versioned state kept under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: Snapshot | None = None
 
     @property
     def state_dir(self) -> str:
@@ -68,6 +78,16 @@ class LoadState:
             return None
 
     def current(self) -> Snapshot:
+        """The latest committed state.
+
+        A state object remembers what it last read or committed: with one
+        writer at a time nothing else changes the state in between.
+        """
+        if self._cached is None:
+            self._cached = self._read()
+        return _copy(self._cached)
+
+    def _read(self) -> Snapshot:
         entries = self._entries()
         if entries is None:
             return Snapshot(version=-1)
@@ -106,6 +126,12 @@ class LoadState:
             return version - 1
         df = self.spark.createDataFrame(rows, _ENTRY_SCHEMA)
         df.coalesce(1).write.mode("overwrite").json(f"{self.state_dir}/version={version}")
+        snap = self.current()
+        snap.version = version
+        snap.tables.update({k: list(v) for k, v in (tables or {}).items()})
+        snap.sequences.update({k: int(v) for k, v in (sequences or {}).items()})
+        snap.files.update(json.loads(json.dumps(files or {}, default=str, sort_keys=True)))
+        self._cached = snap
         return version
 
     def initialize(self, tables: dict[str, list[str]], sequences: dict[str, int]) -> Snapshot:

@@ -54,3 +54,18 @@ def materialize_lines(lines: DataFrame, path: str) -> DataFrame:
     """
     lines.write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-partitioned input over the cluster's cores.
+
+    Parsing and converting lines is CPU work that runs inside the scan's
+    tasks, so an input of few large files (one task each) would leave cores
+    idle.  Such an input is repartitioned round-robin, one small shuffle;
+    an input already split into at least as many partitions as there are
+    cores, as any large input is, passes through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
