@@ -22,9 +22,7 @@ _ORDER = ["arrived_at", "file_path", "line_no"]
 def _parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed data lines with their header-length fields and arrival time."""
     lines = table(spark, data_dir, "csv_lines")
-    parsed = scan_ops.scan_csv(lines).where(~F.col("malformed"))
-    arrivals = lines.select("file_path", "line_no", "arrived_at")
-    return parsed.join(arrivals, ["file_path", "line_no"])
+    return scan_ops.scan_csv(lines, keep=("arrived_at",)).where(~F.col("malformed"))
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,16 @@ def csv_table_name(file_path: F.Column, root: str = DEFAULT_ROOT) -> F.Column:
     return F.when(name != "", name)
 
 
+def csv_files_of(table_name: str, root: str = DEFAULT_ROOT) -> F.Column:
+    """True for lines of ``<root>/<table_name>.csv`` files.
+
+    A plain prefix test, which Parquet scans evaluate against row-group
+    statistics, so the lines of other tables are skipped without reading
+    them when the lines are stored grouped by file.
+    """
+    return F.col("file_path").startswith(f"{root.rstrip('/')}/{table_name}.csv")
+
+
 def records(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every non-empty line of every CSV file, cleaned and parsed.
 
@@ -92,12 +102,13 @@ def header_widths(lines: DataFrame, root: str = DEFAULT_ROOT) -> dict[str, int]:
     return {r["table_name"]: (r["n"] if r["n"] is not None and r["n"] >= 0 else 0) for r in rows}
 
 
-def scan_csv(lines: DataFrame, root: str = DEFAULT_ROOT, widths: dict[str, int] | None = None) -> DataFrame:
+def scan_csv(lines: DataFrame, root: str = DEFAULT_ROOT, widths: dict[str, int] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every data line into a header-length field array.
 
-    Columns: file_path, line_no, table_name, fields, malformed.  Missing
-    trailing fields are NULL, surplus fields dropped, and malformed lines
-    have ``fields`` NULL.  Repeats are kept.
+    Columns: file_path, line_no, table_name, fields, malformed, then the
+    ``keep`` columns of the lines (such as ``arrived_at``).  Missing trailing
+    fields are NULL, surplus fields dropped, and malformed lines have
+    ``fields`` NULL.  Repeats are kept.
     """
     widths = header_widths(lines, root) if widths is None else widths
     width = _width_map(widths)[F.col("table_name")]
@@ -110,6 +121,7 @@ def scan_csv(lines: DataFrame, root: str = DEFAULT_ROOT, widths: dict[str, int]
             "table_name",
             F.when(~F.col("malformed"), fit_fields(F.col("all_fields"), width)).alias("fields"),
             "malformed",
+            *keep,
         )
     )
 

@@ -35,7 +35,7 @@ from quayload.functions.convert import (
     to_exact_number,
 )
 from quayload.functions.record import fit_fields
-from quayload.operators.scan import DEFAULT_ROOT, Binding, records
+from quayload.operators.scan import DEFAULT_ROOT, Binding, csv_files_of, records
 from quayload.spec import ColumnSpec
 
 STAGING_REASONS = ("malformed_record", "bad_number", "too_long")
@@ -104,7 +104,7 @@ def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK,
 def table_records(lines: DataFrame, binding: Binding, root: str = DEFAULT_ROOT) -> DataFrame:
     """Data lines of one table with ``fields`` fitted to its header."""
     return (
-        records(lines, root)
+        records(lines.where(csv_files_of(binding.table_name, root)), root)
         .where((F.col("table_name") == binding.table_name) & ~F.col("is_header"))
         .select(
             "file_path",
