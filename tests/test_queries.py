@@ -72,3 +72,22 @@ def test_fill_sequence_law(spark, sf):
     assert len(filled) == len(set(filled))
     assert sorted(filled) == [seq["last_number"] + k * seq["increment_by"] for k in range(1, len(filled) + 1)]
     assert all(r["case_number"] is not None for r in rows)
+
+
+def test_reject_samples_are_the_first_rejects_of_each_reason(spark, sf):
+    from collections import defaultdict
+
+    from quayload.jobs import staging
+
+    per_reason = 3
+    groups = defaultdict(list)
+    for r in staging.quarantine_rejects(spark, sf).collect():
+        groups[(r["table_name"], r["reason"])].append((r["file_path"], r["line_no"], r["column_name"], r["raw"]))
+    want = sorted(
+        (t, reason, len(rows), i, *row)
+        for (t, reason), rows in groups.items()
+        for i, row in enumerate(sorted(rows)[:per_reason], start=1)
+    )
+    got = sorted(tuple(r) for r in staging.reject_samples_by_reason(spark, sf, per_reason).collect())
+    assert got == want
+    assert any(n > per_reason for _, _, n, *_ in got)
