@@ -6,7 +6,9 @@ The loader works on one row per line of every file: ``file_path`` (relative,
 Spark's text source, which splits large files on line boundaries.  Line
 numbers are computed without a global sort: every input split is numbered
 from its first row id, and the line counts of the earlier splits of the same
-file (a window over one row per split) give its offset.
+file (a window over one row per split) give its offset.  The split table
+is broadcast when its row count, bounded from the file listing, is small,
+so the lines themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +22,22 @@ from quayload.operators.scan import DEFAULT_ROOT
 # folder of part files, or the file name itself.
 _RELATIVE = r"([^/]+\.csv/[^/]+|[^/]+)$"
 
+# Most split rows broadcast to every task: a row is a file URI and four
+# longs, so this stays well under a hundred megabytes.  Larger inputs (or
+# larger spark.sql.files.maxPartitionBytes settings) join by a shuffle.
+BROADCAST_SPLIT_LIMIT = 250_000
+
+
+def split_bound(text: DataFrame) -> int:
+    """An upper bound on the (file, split) pieces of a file scan.
+
+    Every file is cut into pieces of at most the split size and the pieces
+    are packed into scan partitions of at most that size, so there are no
+    more pieces than files plus partitions.  Both come from the listing the
+    driver already holds; no job runs.
+    """
+    return len(text.inputFiles()) + text.rdd.getNumPartitions()
+
 
 def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every line of every file directly in ``path`` or in its ``<name>.csv`` folders.
@@ -27,7 +45,8 @@ def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT
     ``arrived_at`` is the file's modification time.  Hidden files (``.`` or
     ``_`` prefixes, such as ``_SUCCESS``) are skipped by Spark's listing.
     """
-    text = spark.read.text(f"{path.rstrip('/')}/*").select(
+    source = spark.read.text(f"{path.rstrip('/')}/*")
+    text = source.select(
         F.col("value").alias("raw"),
         F.col("_metadata.file_path").alias("_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -37,7 +56,8 @@ def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT
     splits = text.groupBy("_uri", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = text.join(splits, ["_uri", "_block"])
+    small = split_bound(source) <= BROADCAST_SPLIT_LIMIT
+    numbered = text.join(F.broadcast(splits) if small else splits, ["_uri", "_block"])
     return numbered.select(
         F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_extract("_uri", _RELATIVE, 1)).alias("file_path"),
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
