@@ -46,8 +46,12 @@ def is_record(line: Column) -> Column:
     return line.rlike(RECORD_PATTERN)
 
 
-def _unquote(text: Column) -> Column:
-    trimmed = F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+def _trim_blanks(text: Column) -> Column:
+    return F.trim(text, F.lit(" \t"))
+
+
+def _unquote(trimmed: Column) -> Column:
+    """A trimmed field's value: quotes removed, ``''`` as one quote, empty as NULL."""
     body = F.substr(trimmed, F.lit(2), F.length(trimmed) - F.lit(2))
     value = F.when(trimmed.startswith("'"), F.replace(body, F.lit("''"), F.lit("'"))).otherwise(trimmed)
     return F.nullif(value, F.lit(""))
@@ -58,7 +62,10 @@ def split_fields(line: Column) -> Column:
 
     The result is only meaningful when :func:`is_record` holds.
     """
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD_SCAN), 1), _unquote)
+    # Trimmed in a first pass so that the unquoting reads each trimmed field
+    # instead of trimming it again for every test.
+    trimmed = F.transform(F.regexp_extract_all(line, F.lit(_FIELD_SCAN), 1), _trim_blanks)
+    return F.transform(trimmed, _unquote)
 
 
 def count_fields(line: Column) -> Column:

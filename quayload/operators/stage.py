@@ -15,6 +15,7 @@ The whole computation is one narrow projection per table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,6 @@ from quayload.functions.convert import (
     DEFAULT_DATE_MASK,
     LOB_STAGING_BYTES,
     byte_length,
-    hex_to_binary,
     is_hex_text,
     is_number_text,
     pad_char,
@@ -53,14 +53,31 @@ class FieldCheck:
     conversion: Column
 
 
-def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK, lob_bytes: int | None = LOB_STAGING_BYTES) -> FieldCheck:
-    """Value and failure reasons of field text ``f`` for target column ``c``."""
+def _inline(expr: Column) -> Column:
+    return expr
+
+
+def convert_field(
+    f: Column,
+    c: ColumnSpec,
+    date_mask: str = DEFAULT_DATE_MASK,
+    lob_bytes: int | None = LOB_STAGING_BYTES,
+    memo: Callable[[Column], Column] | None = None,
+) -> FieldCheck:
+    """Value and failure reasons of field text ``f`` for target column ``c``.
+
+    The value and both checks read the same casts and pattern matches.
+    ``memo`` receives each of those and returns the column to use in their
+    place, so a caller can compute them once as columns of their own
+    (see :func:`stage`); without it they are written inline.
+    """
+    memo = memo or _inline
     none = F.lit(None).cast("string")
     present = f.isNotNull()
     nbytes = byte_length(f)
     if c.data_type == "NUMBER" and c.spark_type in ("double", "float"):
-        good_syntax = is_number_text(f)
-        approx = F.trim(f).try_cast("double")
+        good_syntax = memo(is_number_text(f))
+        approx = memo(F.trim(f).try_cast("double"))
         finite = approx.isNotNull() & ~F.abs(approx).eqNullSafe(F.lit(float("inf")))
         return FieldCheck(
             value=F.when(finite, approx).cast(c.spark_type),
@@ -68,8 +85,8 @@ def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK,
             conversion=F.when(present & good_syntax & ~finite, F.lit("numeric_overflow")),
         )
     if c.data_type == "NUMBER":
-        exact = to_exact_number(f, c.precision, c.scale)
-        good_syntax = is_number_text(f)
+        exact = memo(to_exact_number(f, c.precision, c.scale))
+        good_syntax = memo(is_number_text(f))
         return FieldCheck(
             value=exact.cast(c.spark_type or "decimal(38,0)"),
             staging=F.when(present & ~good_syntax, F.lit("bad_number")),
@@ -85,14 +102,15 @@ def convert_field(f: Column, c: ColumnSpec, date_mask: str = DEFAULT_DATE_MASK,
         too_long = (nbytes > F.lit(int(lob_bytes))) if lob_bytes is not None else F.lit(False)
         if c.data_type == "CLOB":
             return FieldCheck(F.when(~too_long, f), F.when(too_long, F.lit("too_long")), none)
+        hex_ok = memo(is_hex_text(f))
         return FieldCheck(
-            F.when(~too_long, hex_to_binary(f)),
+            F.when(~too_long & hex_ok, F.unhex(f)),
             F.when(too_long, F.lit("too_long")),
-            F.when(present & ~is_hex_text(f), F.lit("bad_hex")),
+            F.when(present & ~hex_ok, F.lit("bad_hex")),
         )
     if c.data_type == "DATE":
         too_long = nbytes > F.lit(DATE_STAGING_BYTES)
-        ts = parse_date(f, date_mask)
+        ts = memo(parse_date(f, date_mask))
         return FieldCheck(
             F.when(~too_long, ts),
             F.when(too_long, F.lit("too_long")),
@@ -129,9 +147,19 @@ def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK
     if not binding.binds:
         raise ValueError(f"table {binding.table_name} does not bind: {binding.error}")
     base = table_records(lines, binding, root)
+    # Casts and pattern matches that a value and its checks share become
+    # columns of a first projection, computed once per field.
+    shared: dict[str, Column] = {}
+
+    def memo(expr: Column) -> Column:
+        name = f"_shared{len(shared)}"
+        shared[name] = expr
+        return F.col(name)
+
     checks: list[tuple[ColumnSpec, FieldCheck]] = []
     for i, c in enumerate(binding.columns):
-        checks.append((c, convert_field(F.col("fields")[i], c, date_mask)))
+        checks.append((c, convert_field(F.col("fields")[i], c, date_mask, memo=memo)))
+    base = base.select("*", *[e.alias(n) for n, e in shared.items()])
 
     def tagged(c: ColumnSpec, reason: Column) -> Column:
         return F.when(reason.isNotNull(), F.struct(F.lit(c.column_name).alias("column_name"), reason.alias("reason")))
@@ -148,7 +176,7 @@ def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK
         conv_reason.alias("_conv"),
     )
     return out.select(
-        *[x for x in out.columns if x not in ("_stage", "_conv")],
+        *[x for x in out.columns if x not in ("_stage", "_conv") and x not in shared],
         F.coalesce("_stage", "_conv").alias("reject"),
         F.when(F.col("_stage").isNotNull(), F.lit("staging")).when(F.col("_conv").isNotNull(), F.lit("conversion")).alias("tier"),
     )
