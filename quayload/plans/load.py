@@ -22,6 +22,8 @@ next and publishes all tables or none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,9 @@ REJECT_COLUMNS = ("file_path", "line_no", "table_name", "raw", "column_name", "r
 PROVENANCE = ("_source", "_line_no")
 # Marks rows whose key a sequence hook numbered.
 FILLED = "_filled"
+# Tables whose independent steps (staging, candidates, validation) run as
+# concurrent Spark jobs, so that small tables do not leave the cluster idle.
+TABLE_THREADS = 4
 
 
 def apply_hook(spark: SparkSession, hook, table: str, candidate: DataFrame) -> DataFrame:
@@ -166,6 +171,15 @@ class Loader:
         recs = records(self.inputs.lines, self.inputs.root).where(~F.col("is_header"))
         return {r["table_name"]: int(r["count"]) for r in recs.groupBy("table_name").count().collect()}
 
+    def each(self, step: Callable[[TableRun], None], runs: list[TableRun]) -> None:
+        """Run ``step`` for every run, a few tables at a time; errors propagate."""
+        if len(runs) <= 1:
+            for run in runs:
+                step(run)
+            return
+        with ThreadPoolExecutor(max_workers=min(TABLE_THREADS, len(runs))) as pool:
+            list(pool.map(step, runs))
+
     def enabled(self, table: str) -> list[Constraint]:
         return [c for c in self.constraints if c.table == table and c.enabled]
 
@@ -266,22 +280,20 @@ class Loader:
         """
         runs, _ = self._runs(names)
         snap = self.state.current()
-        out = {}
         self.last_runs = runs
-        for run in runs:
-            if run.status == "skipped":
-                continue
+        live = [r for r in runs if r.status != "skipped"]
+
+        def prepare(run: TableRun) -> None:
             self.stage_table(run)
             self.build_candidate(run, snap)
-            out[run.name] = self.candidate(run, snap)
-        return out
+
+        self.each(prepare, live)
+        return {run.name: self.candidate(run, snap) for run in live}
 
     def stage_all(self, names: list[str] | None = None) -> list[TableRun]:
         """Stage every table that binds, writing rejects, bad files and audits."""
         runs, _ = self._runs(names)
-        for run in runs:
-            if run.status != "skipped":
-                self.stage_table(run)
+        self.each(self.stage_table, [r for r in runs if r.status != "skipped"])
         return runs
 
     def rejects(self) -> DataFrame:
@@ -349,7 +361,8 @@ class Loader:
         return runs, counts
 
     def _prepare(self, run: TableRun, snap: Snapshot) -> bool:
-        self.stage_table(run)
+        if run.staged is None:
+            self.stage_table(run)
         if self.strict and run.conversion_errors:
             run.status, run.error = "failed", run.first_conversion
             return False
@@ -357,8 +370,14 @@ class Loader:
         return True
 
     def load_tables(self, names: list[str] | None = None, dry_run: bool = False) -> list[TableRun]:
-        """Load each table alone, in name order; a failure affects only its table."""
+        """Load each table alone, in name order; a failure affects only its table.
+
+        Staging reads only the lines, so all tables are staged first, several
+        at a time; appending, validating and publishing then go table by
+        table, each against the state the earlier tables left.
+        """
         runs, _ = self._runs(names)
+        self.each(self.stage_table, [r for r in runs if r.status != "skipped"])
         for run in runs:
             if run.status == "skipped":
                 continue
@@ -379,16 +398,14 @@ class Loader:
         runs, _ = self._runs(names)
         snap = self.state.current()
         live = [r for r in runs if r.status != "skipped"]
+        self.each(self.stage_table, live)
         for run in live:
-            self.stage_table(run)
             if self.strict and run.conversion_errors:
                 run.status, run.error = "failed", run.first_conversion
         live = [r for r in live if r.status is None]
-        for run in live:
-            self.build_candidate(run, snap)
+        self.each(lambda run: self.build_candidate(run, snap), live)
         parents = {r.name: self.candidate(r, snap) for r in live}
-        for run in live:
-            self.validate(run, snap, parents)
+        self.each(lambda run: self.validate(run, snap, parents), live)
         if any(r.status == "failed" for r in runs):
             for r in live:
                 if r.status is None:
