@@ -189,31 +189,40 @@ class Loader:
     # ------------------------------------------------------------ steps
 
     def stage_table(self, run: TableRun) -> None:
-        """Stage, write the staging Parquet, rejects, bad file and audit."""
+        """Stage, write the staging Parquet, rejects, bad file and audit.
+
+        The staged rows are scanned twice: once for the rejects and once for
+        the audit, one row per outcome, from which the run's counts are read
+        back.  The bad file is written from the rejects, not the staged rows.
+        """
         b = self.bindings[run.name]
         path = f"{self.work_dir}/staged/{run.name}"
         stage(self.inputs.lines, b, self.date_mask, self.inputs.root).write.mode("overwrite").parquet(path)
         staged = self.spark.read.parquet(path)
-        stats = staged.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count(F.when(F.col("tier") == "staging", True)).alias("staging"),
-            F.count(F.when(F.col("tier") == "conversion", True)).alias("conversion"),
-            F.expr("min_by(reject.reason, struct(file_path, line_no)) FILTER (WHERE tier = 'conversion')").alias("first_conv"),
-        ).collect()[0]
         run.staged = staged
-        run.rows_read = int(stats["read"])
-        run.conversion_errors = int(stats["conversion"])
-        run.first_conversion = stats["first_conv"]
         rejected = staged.where(F.col("tier") == "staging") if self.strict else staged.where(F.col("reject").isNotNull())
-        run.rows_rejected = int(stats["staging"]) + (0 if self.strict else int(stats["conversion"]))
-        run.accepted = run.rows_read - int(stats["staging"]) - int(stats["conversion"])
-        rejects = rejected.select("file_path", "line_no", "table_name", "raw", "reject.column_name", "reject.reason")
-        rejects.drop("table_name").write.mode("overwrite").parquet(f"{self.work_dir}/rejects/table_name={run.name}")
-        rejected.select(F.col("raw").alias("value")).write.mode("overwrite").text(f"{self.work_dir}/bad/{run.name}")
-        audit = staged.select(
+        rejects_path = f"{self.work_dir}/rejects/table_name={run.name}"
+        rejected.select("file_path", "line_no", "raw", "reject.column_name", "reject.reason").write.mode("overwrite").parquet(rejects_path)
+        self.spark.read.parquet(rejects_path).select(F.col("raw").alias("value")).write.mode("overwrite").text(f"{self.work_dir}/bad/{run.name}")
+        audit_path = f"{self.work_dir}/audit/table_name={run.name}"
+        staged.groupBy(
             F.when(F.col("reject").isNull(), F.lit("accepted")).otherwise(F.col("reject.reason")).alias("outcome")
-        ).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-        audit.write.mode("overwrite").parquet(f"{self.work_dir}/audit/table_name={run.name}")
+        ).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("tier").alias("tier"),
+            F.min(F.struct("file_path", "line_no")).alias("first_line"),
+        ).write.mode("overwrite").parquet(audit_path)
+        outcomes = self.spark.read.parquet(audit_path).collect()
+        by_tier = {"staging": 0, "conversion": 0}
+        for r in outcomes:
+            if r["tier"] in by_tier:
+                by_tier[r["tier"]] += int(r["rows"])
+        conversions = [r for r in outcomes if r["tier"] == "conversion"]
+        run.rows_read = sum(int(r["rows"]) for r in outcomes)
+        run.conversion_errors = by_tier["conversion"]
+        run.first_conversion = min(conversions, key=lambda r: tuple(r["first_line"]))["outcome"] if conversions else None
+        run.rows_rejected = by_tier["staging"] + (0 if self.strict else by_tier["conversion"])
+        run.accepted = run.rows_read - by_tier["staging"] - by_tier["conversion"]
 
     def accepted_rows(self, run: TableRun, extra: tuple[str, ...] = ()) -> DataFrame:
         """Accepted lines widened to the target row, with their provenance.
