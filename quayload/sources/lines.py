@@ -22,8 +22,8 @@ from quayload.operators.scan import DEFAULT_ROOT
 # folder of part files, or the file name itself.
 _RELATIVE = r"([^/]+\.csv/[^/]+|[^/]+)$"
 
-# Most split rows broadcast to every task: a row is a file URI and four
-# longs, so this stays well under a hundred megabytes.  Larger inputs (or
+# Most split rows broadcast to every task: a row is a file URI, its
+# relative name and four longs, so this stays near a hundred megabytes.  Larger inputs (or
 # larger spark.sql.files.maxPartitionBytes settings) join by a shuffle.
 BROADCAST_SPLIT_LIMIT = 250_000
 
@@ -39,11 +39,14 @@ def split_bound(text: DataFrame) -> int:
     return len(text.inputFiles()) + text.rdd.getNumPartitions()
 
 
-def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT, spread_lines: bool = True) -> DataFrame:
     """Every line of every file directly in ``path`` or in its ``<name>.csv`` folders.
 
     ``arrived_at`` is the file's modification time.  Hidden files (``.`` or
     ``_`` prefixes, such as ``_SUCCESS``) are skipped by Spark's listing.
+    With ``spread_lines``, numbered lines of a scan with fewer partitions
+    than cores are spread over the cores (see :func:`spread`); the scan's
+    partition count is read from its plan, so deciding runs no job.
     """
     source = spark.read.text(f"{path.rstrip('/')}/*")
     text = source.select(
@@ -55,15 +58,25 @@ def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT
     )
     splits = text.groupBy("_uri", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # The relative name depends on the file only: computed once per split,
+    # not once per line.
+    splits = splits.select(
+        "*",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_extract("_uri", _RELATIVE, 1)).alias("file_path"),
+    )
     small = split_bound(source) <= BROADCAST_SPLIT_LIMIT
     numbered = text.join(F.broadcast(splits) if small else splits, ["_uri", "_block"])
-    return numbered.select(
-        F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_extract("_uri", _RELATIVE, 1)).alias("file_path"),
+    out = numbered.select(
+        "file_path",
         (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "raw",
         "arrived_at",
     )
+    cores = spark.sparkContext.defaultParallelism
+    if spread_lines and source.rdd.getNumPartitions() < cores:
+        return out.repartition(cores)
+    return out
 
 
 def materialize_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -83,7 +96,9 @@ def spread(df: DataFrame) -> DataFrame:
     tasks, so an input of few large files (one task each) would leave cores
     idle.  Such an input is repartitioned round-robin, one small shuffle;
     an input already split into at least as many partitions as there are
-    cores, as any large input is, passes through unchanged.
+    cores, as any large input is, passes through unchanged.  ``df`` should
+    be a plain scan: counting the partitions of a plan with exchanges runs
+    them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
