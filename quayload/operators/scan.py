@@ -62,9 +62,12 @@ def records(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
         )
         .where(F.col("table_name").isNotNull() & (F.col("line") != ""))
     )
-    ok = is_record(F.col("line"))
-    return cleaned.select(
-        "*",
+    # The record test reads the whole line; it is a column of its own so
+    # that it runs once per line, not once per use.
+    checked = cleaned.select("*", is_record(F.col("line")).alias("_record"))
+    ok = F.col("_record")
+    return checked.select(
+        *cleaned.columns,
         (F.col("line_no") == 1).alias("is_header"),
         (~ok).alias("malformed"),
         F.when(ok, split_fields(F.col("line"))).alias("all_fields"),
