@@ -62,9 +62,14 @@ def primary_key(constraints: list[Constraint], table: str) -> Constraint | None:
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it within ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    """Broadcast ``df`` only after counting it within ``limit`` rows.
+
+    ``df`` is computed once and saved in the session's checkpoint folder, so
+    counting it and joining with it do not repeat the shuffles behind it.
+    """
+    saved = df.checkpoint(eager=True)
+    n = saved.limit(limit + 1).count()
+    return F.broadcast(saved) if n <= limit else saved
 
 
 def _any_null(cols: tuple[str, ...]) -> Column:
