@@ -82,3 +82,26 @@ def test_duplicate_keys_brute_force(spark):
     expected = {k: v for k, v in expected.items() if v > 1}
     got = {(r["k1"], r["k2"]): r["rows"] for r in duplicate_keys(df, ["k1", "k2"]).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_bounded_broadcast_keeps_every_row(spark, limit):
+    from quayload.operators.constraints import bounded_broadcast
+
+    df = spark.createDataFrame([(i % 7, f"k{i}") for i in range(50)] + [(None, None)], "a int, b string")
+    got = sorted(bounded_broadcast(df, limit).collect(), key=repr)
+    assert got == sorted(df.collect(), key=repr)
+
+
+def test_missing_parent_rows_brute_force(spark):
+    from quayload.operators.constraints import missing_parent_rows
+
+    # Repeated child keys, NULL keys on both sides and a parent key held twice.
+    child_rows = [(i, f"a{i % 9}") for i in range(60)] + [(100, None), (101, "a3"), (102, "zz")]
+    parent_rows = [(f"a{j}",) for j in range(0, 9, 2)] + [("a4",), (None,)]
+    child = spark.createDataFrame(child_rows, "id int, account string")
+    parent = spark.createDataFrame(parent_rows, "pid string")
+    got = sorted(r["id"] for r in missing_parent_rows(child, parent, ["account"], ["pid"]).collect())
+    have = {p for (p,) in parent_rows if p is not None}
+    want = sorted(i for i, a in child_rows if a is not None and a not in have)
+    assert got == want
