@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import minhash, packing, token_store
+from quayload.llm import embeddings, minhash, packing, pages, token_store, toxicity
 from quayload.llm.work import new_path
 
 
@@ -38,3 +38,26 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of at most 1024 tokens."""
     pieces = packing.pack_sequences(_table(spark, data_dir, "documents"), _tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, whatever their labels."""
+    return embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def _held_out() -> Column:
+    """Rows whose labels only ever measure the scores."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three quarters of the ids."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = toxicity.fit(docs, labels.where(~_held_out()))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, score_col="score")
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
