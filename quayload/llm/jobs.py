@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import embeddings, minhash, packing, pages, token_store, toxicity
+from quayload.llm import embeddings, minhash, packing, pages, suffix_array, token_store, toxicity
 from quayload.llm.work import new_path
 
 
@@ -61,3 +61,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once strings of 400 bytes that occur again are removed."""
+    rows = suffix_array.remove_repeats(_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

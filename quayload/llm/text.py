@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -83,7 +83,8 @@ class Words:
     hashes: np.ndarray
 
 
-def _groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def row_groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole rows that hold about a megabyte each."""
     at = 0
     while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _CHUNK, "right")) - 1)
@@ -94,7 +95,7 @@ def _groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     """The words of a column, a group of whole rows at a time, with 64-bit hashes."""
     data, offsets = column_bytes(column)
-    for a, b in _groups(offsets):
+    for a, b in row_groups(offsets):
         part, bounds = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         n = len(part)
         solid = ~_SPACE[part]
@@ -106,6 +107,6 @@ def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         ends = np.flatnonzero(solid & ~after) + 1
         up, down = _powers.get(n + 1)
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_CODES[_LOWER[part] if lower else part] * up[:n], out=total[1:])
+        np.cumsum(BYTE_CODES[_LOWER[part] if lower else part] * up[:n], out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         yield Words(a, part, np.searchsorted(starts, bounds), starts, ends, hashes)
