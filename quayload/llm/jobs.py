@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import embeddings, minhash, packing, pages, suffix_array, token_store, toxicity
+from quayload.llm import decontaminate, embeddings, minhash, packing, pages, suffix_array, token_store, toxicity
 from quayload.llm.work import new_path
 
 
@@ -67,3 +67,8 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once strings of 400 bytes that occur again are removed."""
     rows = suffix_array.remove_repeats(_table(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains an item of the benchmark, word for word or nearly so."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
