@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import decontaminate, embeddings, minhash, packing, pages, suffix_array, token_store, toxicity
+from quayload.llm import decontaminate, embeddings, minhash, packing, pages, suffix_array, suffix_tree, token_store, toxicity
 from quayload.llm.work import new_path
 
 
@@ -72,3 +72,9 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains an item of the benchmark, word for word or nearly so."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages of 13 words that an earlier one has."""
+    rows = suffix_tree.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
