@@ -152,6 +152,7 @@ def _cut(length: int):
         for batch in batches:
             for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
                 text = memoryview(text.as_buffer())
+                wanted = [w for w in wanted if w["start"] + w["windows"] + length - 1 <= len(text)]
                 columns = [[w[k] for w in wanted] for k in ("anchor", "content", "windows")]
                 data = [bytes(text[w["start"] : w["start"] + w["windows"] + length - 1]) for w in wanted]
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(data, pa.binary())], ["anchor", "content", "windows", "data"])
@@ -175,27 +176,27 @@ def _search(length: int):
     return run
 
 
-def _remove(length: int):
+def _remove(length: int, as_text: bool):
     def run(batches):
         for batch in batches:
             out = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 text = memoryview(text.as_buffer()) if text.is_valid else memoryview(b"")
                 kept, at, removed, runs = [], 0, 0, 0
-                for span in sorted((s["a"], s["b"]) for s in spans or ()):
-                    start, end = span[0], span[1] - 1 + length
+                for a, b in sorted((s["a"], s["b"]) for s in spans or ()):
+                    start, end = min(a, len(text)), min(b - 1 + length, len(text))
                     if start > at or not runs:
                         kept.append(text[at:start])
                         runs += 1
                         at = start
                     removed += max(0, end - at)
                     at = max(at, end)
-                kept.append(text[at:])
-                out.append((len(text), removed, runs, b"".join(kept)))
+                kept = b"".join([*kept, text[at:]])
+                out.append((len(text), removed, runs, kept.decode("utf-8", "ignore") if as_text else kept))
             columns = list(zip(*out)) or [()] * 4
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
-                ["row", "n_bytes", "n_removed", "n_spans", "kept"],
+                [batch.column("row"), batch.column("rest"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["row", "rest", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
     return run
@@ -218,16 +219,23 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     return found.join(ranges, ["anchor", "content"]).select("id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
-    """One row per text: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes).
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, carry: tuple[str, ...] = (), as_text: bool = False
+) -> DataFrame:
+    """One row per text: its id, the columns to ``carry``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
     else, in the same text or another, is removed; strings are judged on the
-    input.  Null texts count as empty.  Ids must be unique; a text without an
-    id is kept whole and compared with nothing.
+    input.  ``kept`` has the remaining bytes, or with ``as_text`` the text they
+    spell, without the parts of characters that a cut has split.  Null texts
+    count as empty.  A text without an id is kept whole and compared with
+    nothing.  Ids should be unique: different texts with one id are cut in the
+    same places.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    spans = repeated_spans(texts.where("id IS NOT NULL AND text IS NOT NULL"), length)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("rest"))
+    spans = repeated_spans(texts.where("id IS NOT NULL AND text IS NOT NULL").select("id", "text"), length)
     by_text = spans.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    out = texts.join(by_text, "id", "left").select(F.col("id").alias("row"), "text", "spans")
-    return out.mapInArrow(_remove(length), "row long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("row", id_col)
+    out = texts.join(by_text, "id", "left").select(F.col("id").alias("row"), "rest", "text", "spans")
+    kinds = f"row long, rest {out.schema['rest'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
+    kept = out.mapInArrow(_remove(length, as_text), kinds)
+    return kept.select(F.col("row").alias(id_col), *(F.col("rest")[c].alias(c) for c in carry), "n_bytes", "n_removed", "n_spans", "kept")

@@ -95,9 +95,11 @@ def _suffixes(length: int):
             out = []
             for group in words(batch.column("text")):
                 for i in range(len(group.first) - 1):
-                    first = int(group.first[i])
+                    first, last = int(group.first[i]), int(group.first[i + 1])
                     for w in wanted[group.row + i]:
                         a = first + w["start"]
+                        if a + w["windows"] + length - 1 > last:
+                            continue
                         out.append((w["anchor"], batch.column("id")[group.row + i].as_py(), w["start"], w["windows"], group.hashes[a : a + w["windows"] + length - 1].tobytes()))
             columns = list(zip(*out)) or [()] * 5
             kinds = [pa.int64()] * 4 + [pa.binary()]
@@ -142,14 +144,14 @@ def _remove(length: int):
         for batch in batches:
             spans, out = batch.column("spans").to_pylist(), []
             for group in words(batch.column("text")):
+                data = group.data.tobytes()
                 for i in range(len(group.first) - 1):
                     a, b = int(group.first[i]), int(group.first[i + 1])
                     change = np.zeros(b - a + 1, np.int64)
                     for span in spans[group.row + i] or ():
-                        change[span["start"]] += 1
-                        change[span["start"] + span["windows"] + length - 1] -= 1
+                        change[min(span["start"], b - a)] += 1
+                        change[min(span["start"] + span["windows"] + length - 1, b - a)] -= 1
                     keep = np.flatnonzero(np.cumsum(change)[:-1] == 0) + a
-                    data = group.data.tobytes() if i == 0 else data
                     kept = b" ".join([data[s:e] for s, e in zip(group.starts[keep].tolist(), group.ends[keep].tolist())])
                     out.append((b - a, b - a - len(keep), kept))
             columns = list(zip(*out)) or [()] * 3
@@ -164,8 +166,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Every word covered by ``length`` consecutive words that also occur in a text
     with a smaller id is removed; passages are judged on the input, so the first
-    text that has one keeps it.  Null texts count as empty.  Ids must be unique;
-    a text without an id is kept whole and compared with nothing.
+    text that has one keeps it.  Null texts count as empty.  A text without an
+    id is kept whole and compared with nothing.  Ids should be unique: different
+    texts with one id are cut in the same places.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = texts.where("id IS NOT NULL AND text IS NOT NULL")
