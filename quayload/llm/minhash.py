@@ -7,9 +7,11 @@ every coordinate of the signature.  Texts that agree on a whole band of
 coordinates become candidates, and every link is confirmed on the full sets.
 
 Texts with equal sets are one class from the start, so large groups of copies
-cost one row each.  Within a bucket each class is first compared with one
-leader; only classes that are still in different components are then compared
-with one another.  No bucket is capped.
+cost one row each.  The others are compared with one leader at a time; as links are
+found, buckets whose texts are all in one component drop out.  When leaders
+find little more, texts that still share a bucket but no component are all
+compared with one another, so no bucket is capped and no link between
+components is lost.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from quayload.llm.text import mix, words
 from quayload.llm.work import saved
 
 BANDS, ROWS = 32, 5
+BLOCK = 256
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -133,6 +136,74 @@ def _links(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
     )
 
 
+def _labels(placed: DataFrame, side: str) -> DataFrame:
+    return placed.select(F.col("id").alias(side), F.col("component").alias(f"component_{side}")).distinct()
+
+
+def _with_leaders(placed: DataFrame, turn: int) -> DataFrame:
+    """Pair each text with one leader of another component from a bucket they share.
+
+    Leaders are the first texts of their buckets in an order that changes with
+    every turn, and each text takes the first of those it can have, so that
+    neighbours mostly share one.
+    """
+    rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("rank"), "id", "component")
+    leaders = placed.groupBy("bucket").agg(F.min(rank).alias("leader"))
+    best = placed.join(leaders, "bucket").where("component != leader.component").groupBy("id").agg(F.min("leader").alias("leader"))
+    return best.select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+
+
+def _compare(size: int, percent: int):
+    """Links between components among the texts of each ``(leader, i, j)``: blocks i and j of a leader's group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("leader", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        leader, i, j, block, ids, component = (table.column(c).to_numpy() for c in ("leader", "i", "j", "block", "id", "component"))
+        found = list(shingle_sets(table.column("text"), size))
+        sizes = np.array([len(f) for f in found])
+        new = np.append(True, (leader[1:] != leader[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))
+        edges, a, b = [*np.flatnonzero(new).tolist(), len(ids)], [], []
+        for first, last in zip(edges[:-1], edges[1:]):
+            codes, at = np.unique(np.concatenate(found[first:last]), return_inverse=True)
+            ends = np.cumsum(sizes[first:last])
+            starts, own = ends - sizes[first:last], np.zeros(len(codes), np.int32)
+            for k in range(last - first):
+                mine = at[starts[k] : ends[k]]
+                own[mine] = 1
+                both = np.add.reduceat(own[at], starts)
+                own[mine] = 0
+                linked = (100 * both >= percent * (sizes[first:last] + sizes[first + k] - both)) & (component[first:last] < component[first + k])
+                if i[first] != j[first]:
+                    linked &= block[first:last] != block[first + k]
+                # One link to each of the other components is enough.
+                _, one = np.unique(component[first:last][linked], return_index=True)
+                b += ids[first:last][linked][one].tolist()
+                a += [int(ids[first + k])] * len(one)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _rest(close: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components whose texts share a bucket, each pair compared.
+
+    Buckets with the same first text form one group, which holds each text once.
+    Large groups are cut into blocks and compared block by block, so neither a
+    task nor a table ever holds all pairs of a group.
+    """
+    ends = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("leader"))
+    members = saved(placed.join(ends.where("low < high").select("bucket", "leader"), "bucket").select("leader", "id", "component").distinct(), "members")
+    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (
+        members.join(blocks, "leader")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("leader", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    )
+    parts = 1 + members.count() // (4 * BLOCK)
+    return saved(dealt.join(close, "id").groupBy(F.pmod(F.xxhash64("leader", "i", "j"), F.lit(parts))).applyInArrow(_compare(size, percent), "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -150,23 +221,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         full.join(classes.select("same", "rep"), "same").where("id = rep").dropDuplicates(["same"]).select(F.explode("bands").alias("bucket"), F.col("rep").alias("id")),
         "buckets",
     )
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    crowded = saved(buckets.join(shared.select("bucket", "low"), "bucket"), "shared")
-    # The smallest leader of all a class's buckets is often the leader of its whole neighbourhood.
-    first = crowded.groupBy("id").agg(F.min("low").alias("a")).where("a < id").select("a", F.col("id").alias("b"))
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
+    placed = saved(buckets.join(shared, "bucket").withColumn("component", F.col("id")), "shared")
+    # Only these texts are compared, several times over.
+    close = saved(texts.join(placed.select("id").distinct(), "id").dropDuplicates(["id"]), "close")
     copies = full.join(classes.where("n > 1"), "same").where("id != rep").select(F.col("rep").alias("a"), F.col("id").alias("b"))
-    links = saved(_links(texts, first, words, percent), "links")
-    found = components(links)
-    labelled = saved(
-        crowded.join(found, crowded["id"] == found["vertex"], "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "labelled"
-    )
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    open_rows = labelled.join(split, "bucket")
-    left, right = open_rows.toDF("bucket", "a", "ca"), open_rows.toDF("bucket", "b", "cb")
-    rest = left.join(right, "bucket").where("a < b AND ca != cb").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    rest = saved(rest, "pairs")
-    if not rest.isEmpty():
-        links = links.unionByName(_links(texts, rest, words, percent))
+    links, turn, settled = texts.sparkSession.createDataFrame([], "a long, b long"), 0, False
+    while not settled:
+        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        left = saved(placed.join(split, "bucket"), "split")
+        pairs = saved(_with_leaders(left, turn), "pairs")
+        found = saved(_links(close, pairs, words, percent), "links")
+        n_pairs, n_found = pairs.count(), found.count()
+        links = links.unionByName(found)
+        # When leaders hardly find anything any more, what is left is compared in full.
+        settled = 20 * n_found <= n_pairs
+        label = components(found.join(_labels(left, "a"), "a").join(_labels(left, "b"), "b").select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+        merged = left.join(label, left["component"] == label["vertex"], "left")
+        placed = saved(merged.select("bucket", "id", F.coalesce(label["component"], left["component"]).alias("component")), "placed")
+        turn += 1
+    links = links.unionByName(_rest(close, placed, words, percent))
     member = components(links.unionByName(copies))
     out = sets.join(member, sets["id"] == member["vertex"], "left")
     component = F.coalesce("component", "id")
