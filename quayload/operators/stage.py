@@ -85,7 +85,9 @@ def convert_field(
             conversion=F.when(present & good_syntax & ~finite, F.lit("numeric_overflow")),
         )
     if c.data_type == "NUMBER":
-        exact = memo(to_exact_number(f, c.precision, c.scale))
+        exact = to_exact_number(f, c.precision, c.scale)
+        # Whole-number types have ranges of their own, which no precision states.
+        exact = memo(exact.try_cast(c.spark_type) if c.spark_type in ("int", "smallint", "tinyint") else exact)
         good_syntax = memo(is_number_text(f))
         return FieldCheck(
             value=exact.cast(c.spark_type or "decimal(38,0)"),
@@ -99,7 +101,9 @@ def convert_field(
         value = pad_char(f, int(c.byte_width)) if c.pad else f
         return FieldCheck(F.when(~too_long, value), F.when(too_long, F.lit("too_long")), none)
     if c.data_type in ("CLOB", "BLOB"):
-        too_long = (nbytes > F.lit(int(lob_bytes))) if lob_bytes is not None else F.lit(False)
+        # Columns without a staging width take large objects of any length.
+        capped = lob_bytes is not None and c.byte_width is not None
+        too_long = (nbytes > F.lit(int(lob_bytes))) if capped else F.lit(False)
         if c.data_type == "CLOB":
             return FieldCheck(F.when(~too_long, f), F.when(too_long, F.lit("too_long")), none)
         hex_ok = memo(is_hex_text(f))
@@ -218,15 +222,17 @@ def stage_typed(lines: DataFrame, binding: Binding, root: str = DEFAULT_ROOT) ->
     """Typed staging relation of one table: numbers typed, the rest as text.
 
     Keeps well-formed lines that pass the staging checks.  Numbers are rounded
-    half away from zero to whole numbers with no overflow check; dates, large
-    text and binaries stay as the parsed text.
+    half away from zero to their column's scale with no check of its precision;
+    dates, large text and binaries stay as the parsed text.
     """
     staged = stage(lines, binding, root=root)
     keep = staged.where(F.col("tier").isNull() | (F.col("tier") == "conversion"))
     cols = []
     for i, c in enumerate(binding.columns):
         f = F.col("fields")[i]
-        if c.data_type == "NUMBER":
+        if c.data_type == "NUMBER" and c.scale:
+            cols.append(to_exact_number(f, 38, c.scale).alias(c.column_name))
+        elif c.data_type == "NUMBER":
             cols.append(rounded_integer(f).try_cast(c.spark_type if c.spark_type in ("int", "bigint") else "bigint").alias(c.column_name))
         else:
             cols.append(f.alias(c.column_name))

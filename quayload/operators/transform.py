@@ -9,15 +9,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows numbered together in one window partition.  The NULL rows are split
-# into ranges of about this many rows, so no single task sorts them all.
-ROWS_PER_BUCKET = 4_000_000
-# Sampled order keys per range when choosing range boundaries.
-_SAMPLES_PER_BUCKET = 20
-_MAX_BUCKETS = 1024
+# NULL rows that one task sorts and numbers.
+ROWS_PER_RANGE = 4_000_000
 
 
 def update_where(df: DataFrame, assignments: dict[str, Column | str], condition: Column | str) -> DataFrame:
@@ -50,17 +46,6 @@ class FillResult:
     last: int | None
 
 
-def _bucket_of(key: Column, boundaries: list[Column]) -> Column:
-    """Index of the range holding ``key``: how many boundaries it reaches."""
-    if not boundaries:
-        return F.lit(0)
-    terms = [F.when(key >= b, 1).otherwise(0) for b in boundaries]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def fill_sequence(
     df: DataFrame,
     column: str,
@@ -68,20 +53,19 @@ def fill_sequence(
     increment: int = 1,
     order_by: list[str] | None = None,
     flag: str | None = "filled",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> FillResult:
     """Give every NULL in ``column`` a distinct next sequence value.
 
     The k-th NULL row in ``order_by`` order (which must be unique) receives
     ``start + (k - 1) * increment``; other rows keep their value.  The NULL
-    rows are cut into ranges of the order key from a bounded sample, numbered
-    with a window inside each range, and shifted by the counts of the earlier
-    ranges, so the work spreads over many tasks and the result does not
-    depend on partitioning.  ``df`` should be a materialized, deterministic
-    input (for instance a Parquet scan).
+    rows are sorted into ranges of about ``rows_per_range`` rows and saved once
+    in the checkpoint folder with their place in their range; the earlier
+    ranges' sizes are then added.  So every range is a task of its own, however
+    many there are.
     """
     order_by = order_by or [c for c in df.columns if c != column]
-    key = F.struct(*[F.col(c) for c in order_by])
+    order = [F.col(c).asc_nulls_first() for c in order_by]
     nulls = df.where(F.col(column).isNull())
     kept = df.where(F.col(column).isNotNull())
     n = nulls.count()
@@ -89,27 +73,22 @@ def fill_sequence(
         kept = kept.withColumn(flag, F.lit(False))
     if n == 0:
         return FillResult(kept, 0, None, None)
-    buckets = min(_MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
-    boundaries: list[Column] = []
-    if buckets > 1:
-        want = buckets * _SAMPLES_PER_BUCKET
-        sample = nulls.select(key.alias("k")).sample(False, min(1.0, 3.0 * want / n), seed=17)
-        picked = sorted((r["k"] for r in sample.collect()), key=lambda r: tuple((v is not None, v) for v in r))
-        step = max(1, len(picked) // buckets)
-        chosen = [picked[i] for i in range(step, len(picked), step)][: buckets - 1]
-        boundaries = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, b)]) for b in chosen]
-    keyed = nulls.withColumn("_bucket", _bucket_of(key, boundaries))
-    counts = {r["_bucket"]: r["count"] for r in keyed.groupBy("_bucket").count().collect()}
-    offsets, running = {}, 0
-    for b in sorted(counts):
-        offsets[b] = running
-        running += counts[b]
-    offset_map = F.create_map(*[x for b in sorted(offsets) for x in (F.lit(b), F.lit(offsets[b]))])
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_by]))
-    position = offset_map[F.col("_bucket")] + rank - F.lit(1)
-    numbered = keyed.withColumn(
-        column, (F.lit(int(start)) + position * F.lit(int(increment))).cast(df.schema[column].dataType)
-    ).drop("_bucket")
+    placed = (
+        nulls.repartitionByRange(math.ceil(n / rows_per_range), *order)
+        .sortWithinPartitions(*order)
+        # The row's number in its partition, below the partition's own number.
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumns({"_range": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))})
+        .checkpoint()
+    )
+    before, running = [], 0
+    for r in placed.groupBy("_range").count().orderBy("_range").collect():
+        before.append((r["_range"], running))
+        running += r["count"]
+    offsets = df.sparkSession.createDataFrame(before, "_range bigint, _before bigint")
+    value = F.lit(int(start)) + (F.col("_before") + F.col("_place")) * F.lit(int(increment))
+    # One row per range, so the table is small whatever the number of rows.
+    numbered = placed.join(F.broadcast(offsets), "_range").withColumn(column, value.cast(df.schema[column].dataType))
     if flag:
         numbered = numbered.withColumn(flag, F.lit(True))
     out = kept.unionByName(numbered.select(*kept.columns))

@@ -387,16 +387,19 @@ class Loader:
         """
         runs, _ = self._runs(names)
         self.each(self.stage_table, [r for r in runs if r.status != "skipped"])
+        # What a dry run would have published counts as parent rows of later tables.
+        planned: dict[str, DataFrame] = {}
         for run in runs:
             if run.status == "skipped":
                 continue
             snap = self.state.current()
             if not self._prepare(run, snap):
                 continue
-            self.validate(run, snap, parents={})
+            self.validate(run, snap, parents=planned)
             if run.status is None:
                 if dry_run:
                     run.status = "would_load"
+                    planned[run.name] = self.candidate(run, snap)
                 else:
                     self.publish([run], snap)
                     run.status = "loaded"

@@ -130,7 +130,8 @@ def spec_from_schema(name: str, schema) -> TableSpec:
     Strings become unbounded text columns, integral and decimal types exact
     numbers, doubles and floats approximate numbers read as the nearest
     double, timestamps and dates zone-free date columns, and binary columns
-    hexadecimal large binaries.  Used for targets that have no catalog rows.
+    hexadecimal large binaries of any length.  Used for targets that have no
+    catalog rows.
     """
     from pyspark.sql import types as T
 
@@ -143,16 +144,12 @@ def spec_from_schema(name: str, schema) -> TableSpec:
             kind = "VARCHAR2"
         elif isinstance(t, T.DecimalType):
             kind, precision, scale = "NUMBER", t.precision, t.scale
-        elif isinstance(t, (T.IntegerType, T.ShortType, T.ByteType)):
-            kind, precision, scale = "NUMBER", 9, 0
-        elif isinstance(t, T.LongType):
-            kind = "NUMBER"
-        elif isinstance(t, (T.DoubleType, T.FloatType)):
+        elif isinstance(t, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)):
             kind = "NUMBER"
         elif isinstance(t, (T.TimestampType, T.TimestampNTZType, T.DateType)):
             kind, width = "DATE", DATE_STAGING_BYTES
         elif isinstance(t, T.BinaryType):
-            kind, width = "BLOB", LOB_STAGING_BYTES
+            kind = "BLOB"
         else:
             raise ValueError(f"column {name}.{f.name} has unsupported type {t.simpleString()}")
         cols.append(

@@ -4,7 +4,10 @@ import sys
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
@@ -45,15 +48,3 @@ def duck(sf):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(sf, f)}')")
     yield con
     con.close()
-
-
-def lines_frame(spark, files: dict[str, list[str]], arrived: dict[str, str] | None = None):
-    """A lines DataFrame from ``{file_path: [line, ...]}``."""
-    from datetime import datetime
-
-    rows = []
-    for path, lines in files.items():
-        when = datetime.fromisoformat((arrived or {}).get(path, "2024-01-01 00:00:00"))
-        for i, raw in enumerate(lines, start=1):
-            rows.append((path, i, raw, when))
-    return spark.createDataFrame(rows, "file_path string, line_no int, raw string, arrived_at timestamp_ntz")

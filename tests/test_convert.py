@@ -4,7 +4,7 @@ from decimal import Decimal
 from datetime import datetime
 
 import pytest
-from conftest import lines_frame
+from load_lines import lines_frame
 
 from quayload.operators.scan import bind
 from quayload.operators.stage import stage

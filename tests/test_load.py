@@ -3,15 +3,15 @@
 import os
 
 import pytest
-from conftest import lines_frame
+from load_lines import lines_frame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quayload.operators.constraints import Constraint
-from quayload.plans.files import load_folder, published
+from quayload.plans.files import folder_loader, load_folder, published
 from quayload.plans.load import LoadInputs, Loader
 from quayload.plans.state import new_work_dir
-from quayload.sources.export import write_csv
+from quayload.sources.export import csv_lines, write_csv
 from quayload.spec import ColumnSpec, TableSpec
 
 SPEC = TableSpec(
@@ -126,3 +126,36 @@ def test_export_then_load_round_trip(spark, tmp_path):
     assert back[2][1:3] == (None, "trail ")
     assert back[3][2] == "two lines"
     assert back[4][1] == "'quoted'" and bytes(back[4][3]) == b"\x0a\xbc"
+
+
+def test_whole_numbers_keep_their_type_range(spark, tmp_path):
+    # Made-up lines at both ends of each type's range, and one past them.
+    folder = tmp_path / "t.csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("i,s,b\n2147483647,32767,127\n-2147483648,-32768,-128\n2147483648,0,0\n0,32768,0\n0,0,128\n")
+    schema = StructType.fromDDL("i int, s smallint, b tinyint")
+    ld, runs = load_folder(spark, str(tmp_path), {"t": schema}, new_work_dir(spark, "ends"))
+    assert _status(ld, runs) == {"t": ("loaded", None)}
+    assert sorted(tuple(r) for r in published(ld, "t").collect()) == [(-2147483648, -32768, -128), (2147483647, 32767, 127)]
+    assert [r["reason"] for r in ld.rejects().collect()] == ["numeric_overflow"] * 3
+
+
+def test_dry_run_counts_parents_that_would_load(spark, tmp_path):
+    # Made-up tables whose names put the parent first.
+    for name, lines in {"a_parent": "id\n1\n", "b_child": "id,parent_id\n7,1\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(lines)
+    schemas = {"a_parent": StructType.fromDDL("id int"), "b_child": StructType.fromDDL("id int, parent_id int")}
+    rules = [Constraint("A_PK", "a_parent", "P", ("id",)), Constraint("B_FK", "b_child", "R", ("parent_id",), parent="a_parent")]
+    ld = folder_loader(spark, str(tmp_path), schemas, new_work_dir(spark, "dry"), rules)
+    assert [r.status for r in ld.load_tables(dry_run=True)] == ["would_load", "would_load"]
+
+
+def test_zone_free_times_ignore_the_session_zone(spark):
+    # 02:30 did not exist in New York on that day.
+    df = spark.sql("SELECT timestamp_ntz'2016-03-13 02:30:00.5' AS at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert csv_lines(df).first()["raw"] == "2016-03-13 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

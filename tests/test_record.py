@@ -1,7 +1,7 @@
 """The record format: quoting, NULLs, short and surplus rows, malformed lines."""
 
 import pytest
-from conftest import lines_frame
+from load_lines import lines_frame
 from pyspark.sql import functions as F
 
 from quayload.operators.scan import pad_missing, scan_csv

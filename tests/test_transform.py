@@ -28,10 +28,10 @@ def test_fill_with_start_and_increment(bugs):
 
 
 def test_fill_spreads_over_ranges(spark):
-    # More NULL rows than one range holds: numbering must still follow the order key.
+    # A range for every NULL row: numbering must still follow the order key.
     rows = [(i, None if i % 3 else i) for i in range(2000)]
     df = spark.createDataFrame(rows, "k bigint, v bigint")
-    out = fill_sequence(df, "v", start=1, order_by=["k"], flag=None, rows_per_bucket=100)
+    out = fill_sequence(df, "v", start=1, order_by=["k"], flag=None, rows_per_range=1)
     got = {r["k"]: r["v"] for r in out.df.collect()}
     nulls = [k for k, v in rows if v is None]
     assert all(got[k] == i + 1 for i, k in enumerate(nulls))
