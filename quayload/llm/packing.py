@@ -56,8 +56,8 @@ def _pack(tokenizer: str, size: int, end_id: int, n_open: int):
             number += 1
 
         for whole in batches:
-            for first in range(0, whole.num_rows, 2000):
-                batch = whole.slice(first, 2000)
+            for first in range(0, whole.num_rows, 4000):
+                batch = whole.slice(first, 4000)
                 ids, bounds = encode(batch.column("text"), tokenizer)
                 ids = np.insert(ids, bounds[1:], np.uint32(end_id)).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))

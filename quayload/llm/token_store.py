@@ -99,8 +99,8 @@ def _write(tokenizer: str, end_id: int, block_ids: int):
         part, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
         texts, parts, lengths = [], [], []
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 4000):
+                batch = whole.slice(at, 4000)
                 ids, bounds = encode(batch.column("text"), tokenizer)
                 texts.append(batch.column("id").to_pylist())
                 parts.append(np.insert(ids, bounds[1:], np.uint32(end_id)))

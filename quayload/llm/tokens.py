@@ -1,14 +1,16 @@
 """Token ids of whole Arrow columns with a tokenizer file.
 
-Byte-level tokenizers never join a word with the single space after it, so a
-text may be cut before each such space and every distinct piece of a batch
-encoded once.  Texts in which white space stands beside a space, where that
-does not hold, are encoded whole.
+Byte-level tokenizers never join a word with the single space, the comma, the
+full stop or the line feed after it, so a text may be cut there and every
+distinct piece of a batch encoded once.  Texts in which white space stands
+beside a space, where that does not hold, are encoded whole.
 """
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200F}\x{2028}-\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-_UNSAFE = f" {_WHITE}|{_WHITE} "
+_TEXTS, _REMEMBERED = 10_000, 500_000
+_MARK = "\x00"
+_UNSAFE = f" {_WHITE}|{_WHITE} |{_MARK}"
+# Where a text may be cut.
+_CUTS = ((r"(\pL)([.,])", f"\\1{_MARK}\\2"), (r"([\pL.,])\n(\pL)", f"\\1{_MARK}\n{_MARK}\\2"), (" ", f"{_MARK} "))
 
 
 @lru_cache(maxsize=4)
@@ -24,6 +30,32 @@ def load(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def _encoded(texts: list[str], path: str) -> list[bytes]:
+    """Each text's ids as 4-byte integers, a bounded number of texts at a time."""
+    out: list[bytes] = []
+    for at in range(0, len(texts), _TEXTS):
+        some = load(path).encode_batch_fast(texts[at : at + _TEXTS], add_special_tokens=False)
+        out += [array("I", e.ids).tobytes() for e in some]
+    return out
+
+
+@lru_cache(maxsize=1)
+def _pieces(path: str) -> dict[str, bytes]:
+    return {}
+
+
+def _known(pieces: list[str], path: str) -> list[bytes]:
+    """Each piece's ids; those of recent batches are remembered, up to a fixed number."""
+    known = _pieces(path)
+    new = [p for p in pieces if p not in known]
+    coded = dict(zip(new, _encoded(new, path)))
+    out = [known[p] if p in known else coded[p] for p in pieces]
+    if len(known) + len(coded) > _REMEMBERED:
+        known.clear()
+    known |= dict(islice(coded.items(), _REMEMBERED))
+    return out
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]``, one after the other."""
     ends = np.cumsum(lengths)
@@ -40,19 +72,20 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros(0, np.uint32), np.zeros(1, np.int64)
     unsafe = pc.match_substring_regex(texts, _UNSAFE)
-    pieces = pc.split_pattern(pc.if_else(unsafe, "", texts), " ")
+    marked = pc.if_else(unsafe, "", texts)
+    for pattern, cut in _CUTS:
+        marked = pc.replace_substring_regex(marked, pattern, cut)
+    pieces = pc.split_pattern(marked, _MARK)
     bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
     coded = pieces.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
     index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    heads = pieces.flatten().take(pa.array(bounds[:-1])).to_pylist()
-    for i in np.flatnonzero(unsafe.to_numpy(zero_copy_only=False)):
-        heads[i] = texts[int(i)].as_py()
-    # A text's first piece has no space before it, so each text has an entry of its own for it.
-    index[bounds[:-1]] = len(distinct) + np.arange(n)
-    found = [e.ids for e in load(path).encode_batch_fast([f" {p}" for p in distinct] + heads, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+    found = _known(coded.dictionary.to_pylist(), path)
+    whole = np.flatnonzero(unsafe.to_numpy(zero_copy_only=False))
+    # A text that can't be cut is one empty piece so far.
+    index[bounds[whole]] = len(found) + np.arange(len(whole))
+    found += _encoded(texts.take(pa.array(whole)).to_pylist(), path)
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    flat = np.frombuffer(b"".join(found), np.uint32)
     starts = np.cumsum(lengths) - lengths
     ids = gather(flat, starts[index], lengths[index])
     ends = np.concatenate([[0], np.cumsum(lengths[index])])
