@@ -21,7 +21,7 @@ from quayload.llm.anchors import RunHasher, stretches
 from quayload.llm.text import BYTE_CODES, column_bytes, row_groups
 from quayload.llm.work import saved
 
-SEED, SHARD_BYTES = 32, 4 << 20
+SEED, SHARD_BYTES = 32, 2 << 20
 _LETTERS = 258
 _NONE = np.zeros(0, np.int32)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200F}\x{2028}-\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-_TEXTS, _REMEMBERED = 10_000, 500_000
+_TEXTS, _REMEMBERED = 10_000, 150_000
 _MARK = "\x00"
 _UNSAFE = f" {_WHITE}|{_WHITE} |{_MARK}"
 # Where a text may be cut.

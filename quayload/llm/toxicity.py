@@ -32,7 +32,7 @@ REPORTING = frozenset("said says called calls wrote quote quoted quotes word ter
 # Words that address a person.
 ADDRESSING = frozenset("you your yours you're du dich dein deine sie ihr tu toi ton ta vous votre tú ti usted ustedes vosotros".split())
 _END = "$"
-_MEMO = 500_000
+_MEMO = 150_000
 
 
 @dataclass
