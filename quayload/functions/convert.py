@@ -88,24 +88,34 @@ def hex_to_binary(text: Column) -> Column:
 
 # ---------------------------------------------------------------- dates
 
+_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+_HOUR_12 = ("hour12", r"(0?[1-9]|1[0-2])")
+_HALF_DAY = ("half", r"((?i:AM|PM))")
+# A token that begins like another one stands before it.
 _MASK_TOKENS = {
     "YYYY": ("year", r"([0-9]{4})"),
     "HH24": ("hour", r"([0-9]{1,2})"),
+    "HH12": _HOUR_12,
+    "HH": _HOUR_12,
+    "MON": ("month_name", f"((?i:{'|'.join(_MONTHS)}))"),
     "MM": ("month", r"([0-9]{1,2})"),
     "DD": ("day", r"([0-9]{1,2})"),
     "MI": ("minute", r"([0-9]{1,2})"),
     "SS": ("second", r"([0-9]{1,2})"),
+    "AM": _HALF_DAY,
+    "PM": _HALF_DAY,
 }
-_TIME_PARTS = ("hour", "minute", "second")
+_TIME_PARTS = ("hour", "hour12", "minute", "second", "half")
 
 
 def mask_pattern(mask: str = DEFAULT_DATE_MASK) -> tuple[str, list[str]]:
-    """Translate a date mask into a regular expression and its group names.
+    """Translate a date mask into a regular expression and its groups' names.
 
-    Supported tokens are ``YYYY``, ``MM``, ``DD``, ``HH24``, ``MI`` and ``SS``;
-    other characters stand for themselves.  The time of day, from the first
-    time token on, is optional, so a date alone means midnight.  Two-digit
-    years and other tokens are refused.
+    Supported tokens are ``YYYY``, ``MM``, ``MON`` (English, any case), ``DD``,
+    ``HH24``, ``HH12`` or ``HH``, ``MI``, ``SS`` and ``AM`` or ``PM`` (either
+    stands for both); other characters stand for themselves.  The time of day,
+    from the first time token on, is optional, so a date alone means midnight.
+    Two-digit years, other tokens and repeated parts are refused.
     """
     pieces: list[tuple[str, str | None]] = []
     i = 0
@@ -123,8 +133,11 @@ def mask_pattern(mask: str = DEFAULT_DATE_MASK) -> tuple[str, list[str]]:
                 raise ValueError(f"unsupported date mask token at {mask[i:]!r}")
             pieces.append((re.escape(ch), None))
             i += 1
-    if sorted(n for n in names if n not in _TIME_PARTS) != ["day", "month", "year"]:
-        raise ValueError(f"date mask {mask!r} must hold YYYY, MM and DD once each")
+    parts = [{"month_name": "month", "hour12": "hour"}.get(n, n) for n in names]
+    if not {"year", "month", "day"} <= set(parts) or len(parts) > len(set(parts)):
+        raise ValueError(f"date mask {mask!r} must hold YYYY, MM or MON, and DD, and no part twice")
+    if "half" in names and "hour12" not in names:
+        raise ValueError(f"date mask {mask!r} has AM or PM without a 12-hour HH12")
     first_time = next((k for k, (_, n) in enumerate(pieces) if n in _TIME_PARTS), None)
     if first_time is None:
         return "^" + "".join(p for p, _ in pieces) + "$", names
@@ -144,16 +157,22 @@ def parse_date(text: Column, mask: str = DEFAULT_DATE_MASK) -> Column:
     """
     pattern, names = mask_pattern(mask)
     t = F.trim(text)
-    # The mask fixes the order of the numbers, so the digit runs are the parts.
-    numbers = F.regexp_extract_all(t, F.lit("[0-9]+"), 0)
+    # One match gives all parts; those of a missing time of day are empty.
+    groups = F.split(F.regexp_replace(t, pattern, "/".join(f"${i}" for i in range(1, len(names) + 1))), "/")
 
     def part(name: str) -> Column:
         if name not in names:
             return F.lit(0)
-        return F.coalesce(F.get(numbers, names.index(name)).cast("int"), F.lit(0))
-
-    y = part("year")
-    sec = part("second")
-    ts = F.try_make_timestamp_ntz(y, part("month"), part("day"), part("hour"), part("minute"), sec)
+        return F.coalesce(F.get(groups, names.index(name)).try_cast("int"), F.lit(0))
+
+    y, month, hour, sec = part("year"), part("month"), part("hour"), part("second")
+    if "month_name" in names:
+        name = F.upper(F.get(groups, names.index("month_name")))
+        month = F.array_position(F.lit(list(_MONTHS)), name).cast("int")
+    if "hour12" in names:
+        hour = part("hour12") % 12
+        if "half" in names:
+            hour += F.when(F.upper(F.get(groups, names.index("half"))) == "PM", 12).otherwise(0)
+    ts = F.try_make_timestamp_ntz(y, month, part("day"), hour, part("minute"), sec)
     # make_timestamp carries a second of 60 into the next minute; the mask does not.
     return F.when(t.rlike(pattern) & (y >= 1) & (sec < 60), ts)

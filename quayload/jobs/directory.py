@@ -9,6 +9,7 @@ from quayload.jobs.common import bindings, loader, table
 from quayload.plans.load import Loader
 from quayload.plans.state import new_work_dir
 from quayload.operators import scan as scan_ops
+from quayload.sources.lines import materialize_lines, read_load_directory
 from quayload.spec import collect_specs, resolve_table_specs
 
 
@@ -45,6 +46,22 @@ def load_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.results(ld.load_tables())
 
 
+def load_directory_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The table-by-table load of the real CSV files in ``folder`` into the data folder's targets.
+
+    ``reject_line_sum`` adds up the line numbers of each table's rejected
+    lines, which shows that they don't depend on how the files were split.
+    """
+    lines = materialize_lines(read_load_directory(spark, folder), f"{new_work_dir(spark, 'lines')}/lines")
+    ld = loader(spark, data_dir, "load-files", lines=lines)
+    runs = ld.load_tables()
+    results = ld.results(runs)
+    if all(run.status == "skipped" for run in runs):
+        return results.withColumn("reject_line_sum", F.lit(0).cast("long"))
+    sums = ld.rejects().groupBy("table_name").agg(F.sum("line_no").alias("reject_line_sum"))
+    return results.join(sums, "table_name", "left").fillna(0, "reject_line_sum")
+
+
 def load_directory_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = loader(spark, data_dir, "load-strict", strict=True)
     return ld.results(ld.load_tables())

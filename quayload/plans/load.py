@@ -154,11 +154,11 @@ class Loader:
         }
         start_numbers = {r["sequence_name"]: int(r["last_number"]) for r in seq_rows}
         self.state = state or LoadState(spark, f"{self.work_dir}/warehouse")
-        self.state.initialize({t: [p] for t, p in inputs.targets.items()}, start_numbers)
         self.schemas: dict[str, StructType] = {}
         for name, spec in self.specs.items():
             path = inputs.targets.get(name)
             self.schemas[name] = spark.read.parquet(path).schema if path else spec_schema(spec.columns)
+        self.state.initialize({t: [p] for t, p in inputs.targets.items()}, start_numbers, self.schemas)
         self.hooks = hooks or {}
         # Set when this load stands for one source file of a file stream.
         self.file_key: str | None = None

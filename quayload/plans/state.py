@@ -45,6 +45,7 @@ class Snapshot:
     tables: dict[str, list[str]] = field(default_factory=dict)
     sequences: dict[str, int] = field(default_factory=dict)
     files: dict[str, dict] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
 
 def _copy(snap: Snapshot) -> Snapshot:
@@ -53,6 +54,7 @@ def _copy(snap: Snapshot) -> Snapshot:
         {k: list(v) for k, v in snap.tables.items()},
         dict(snap.sequences),
         json.loads(json.dumps(snap.files)),
+        dict(snap.schemas),
     )
 
 
@@ -105,6 +107,8 @@ class LoadState:
                 snap.sequences[r["name"]] = int(e["number"])
             elif r["kind"] == "file":
                 snap.files[r["name"]] = json.loads(e["payload"])
+            elif r["kind"] == "schema":
+                snap.schemas[r["name"]] = StructType.fromJson(json.loads(e["payload"]))
         return snap
 
     def commit(
@@ -112,6 +116,7 @@ class LoadState:
         tables: dict[str, list[str]] | None = None,
         sequences: dict[str, int] | None = None,
         files: dict[str, dict] | None = None,
+        schemas: dict[str, StructType] | None = None,
     ) -> int:
         """Write the next version holding the given changes; returns its number."""
         version = self.current().version + 1
@@ -122,6 +127,8 @@ class LoadState:
             rows.append(("sequence", name, None, int(number), None))
         for name, payload in (files or {}).items():
             rows.append(("file", name, None, None, json.dumps(payload, default=str, sort_keys=True)))
+        for name, schema in (schemas or {}).items():
+            rows.append(("schema", name, None, None, schema.json()))
         if not rows:
             return version - 1
         df = self.spark.createDataFrame(rows, _ENTRY_SCHEMA)
@@ -131,16 +138,19 @@ class LoadState:
         snap.tables.update({k: list(v) for k, v in (tables or {}).items()})
         snap.sequences.update({k: int(v) for k, v in (sequences or {}).items()})
         snap.files.update(json.loads(json.dumps(files or {}, default=str, sort_keys=True)))
+        snap.schemas.update(schemas or {})
         self._cached = snap
         return version
 
-    def initialize(self, tables: dict[str, list[str]], sequences: dict[str, int]) -> Snapshot:
-        """Record the starting tables and sequences unless state already exists."""
+    def initialize(self, tables: dict[str, list[str]], sequences: dict[str, int], schemas: dict[str, StructType]) -> Snapshot:
+        """Record the starting tables and sequences unless state already exists, and columns not yet known."""
         snap = self.current()
+        new = {name: schema for name, schema in schemas.items() if name not in snap.schemas}
         if snap.version < 0:
-            self.commit(tables=tables, sequences=sequences)
-            snap = self.current()
-        return snap
+            self.commit(tables=tables, sequences=sequences, schemas=new)
+        elif new:
+            self.commit(schemas=new)
+        return self.current()
 
     def read_table(self, name: str, schema: StructType, snap: Snapshot | None = None) -> DataFrame:
         """The published rows of ``name`` with exactly ``schema``'s columns."""
@@ -149,3 +159,15 @@ class LoadState:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of ``name`` as last published under the state folder ``root``.
+
+    Needs no loader: the state names the table's segments and its columns.
+    """
+    state = LoadState(spark, root)
+    snap = state.current()
+    if name not in snap.schemas:
+        raise ValueError(f"no table {name!r} is published under {root}")
+    return state.read_table(name, snap.schemas[name], snap)

@@ -42,13 +42,14 @@ def split_bound(text: DataFrame) -> int:
 def read_load_directory(spark: SparkSession, path: str, root: str = DEFAULT_ROOT, spread_lines: bool = True) -> DataFrame:
     """Every line of every file directly in ``path`` or in its ``<name>.csv`` folders.
 
+    Only a line feed ends a line; a carriage return belongs to the text.
     ``arrived_at`` is the file's modification time.  Hidden files (``.`` or
     ``_`` prefixes, such as ``_SUCCESS``) are skipped by Spark's listing.
     With ``spread_lines``, numbered lines of a scan with fewer partitions
     than cores are spread over the cores (see :func:`spread`); the scan's
     partition count is read from its plan, so deciding runs no job.
     """
-    source = spark.read.text(f"{path.rstrip('/')}/*")
+    source = spark.read.text(f"{path.rstrip('/')}/*", lineSep="\n")
     text = source.select(
         F.col("value").alias("raw"),
         F.col("_metadata.file_path").alias("_uri"),

@@ -5,7 +5,9 @@ from datetime import datetime
 
 import pytest
 from load_lines import lines_frame
+from pyspark.sql import functions as F
 
+from quayload.functions.convert import mask_pattern, parse_date
 from quayload.operators.scan import bind
 from quayload.operators.stage import stage
 from quayload.spec import ColumnSpec, TableSpec
@@ -104,3 +106,29 @@ def test_staging_reason_wins_over_conversion(spark):
     b = bind("t", ["created", "amount"], SPEC)
     row = stage(lines, b).collect()[0]
     assert (row["reject"]["column_name"], row["reject"]["reason"]) == ("amount", "bad_number")
+
+
+@pytest.mark.parametrize(
+    "mask,text,expected",
+    [
+        ("DD-MON-YYYY", "07-mar-2021", "2021-03-07 00:00:00"),
+        ("DD-MON-YYYY HH24:MI", "31-Dec-1999 23:59", "1999-12-31 23:59:00"),
+        ("DD-MON-YYYY", "07-mrz-2021", None),
+        ("MM/DD/YYYY HH12:MI:SS AM", "3/7/2021 12:05:09 am", "2021-03-07 00:05:09"),
+        ("MM/DD/YYYY HH:MI PM", "3/7/2021 12:05 PM", "2021-03-07 12:05:00"),
+        ("MM/DD/YYYY HH:MI PM", "3/7/2021 1:05 PM", "2021-03-07 13:05:00"),
+        ("MM/DD/YYYY HH:MI PM", "3/7/2021 13:05 PM", None),
+        ("MM/DD/YYYY HH:MI PM", "3/7/2021", "2021-03-07 00:00:00"),
+        ("YYYYMMDD", "20210307", "2021-03-07 00:00:00"),
+        ("YYYYMMDD", "20210230", None),
+    ],
+)
+def test_date_masks(spark, mask, text, expected):
+    row = spark.createDataFrame([(text,)], "t string").select(parse_date(F.col("t"), mask).cast("string")).first()
+    assert row[0] == expected
+
+
+@pytest.mark.parametrize("mask", ["DD-MONTH-YYYY", "DD-MM-YY", "MM-MON-DD-YYYY", "YYYY-MM-DD HH24:MI AM", "YYYY-MM"])
+def test_masks_that_are_refused(mask):
+    with pytest.raises(ValueError):
+        mask_pattern(mask)

@@ -43,3 +43,9 @@ def test_lines_are_numbered_across_splits(spark, load_dir, monkeypatch, limit):
     want = {(f"load/{name}", i, raw) for name, rows in files.items() for i, raw in enumerate(rows, start=1)}
     assert got == want
     assert df.count() == sum(len(rows) for rows in files.values())
+
+
+def test_only_line_feeds_end_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,name\r\n1,one\rtwo\r\n\n2,x")
+    got = lines_mod.read_load_directory(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["raw"]) for r in got] == [(1, "id,name\r"), (2, "1,one\rtwo\r"), (3, ""), (4, "2,x")]

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from quayload.operators.constraints import Constraint
 from quayload.plans.files import folder_loader, load_folder, published
 from quayload.plans.load import LoadInputs, Loader
-from quayload.plans.state import new_work_dir
+from quayload.plans.state import new_work_dir, read_published
 from quayload.sources.export import csv_lines, write_csv
 from quayload.spec import ColumnSpec, TableSpec
 
@@ -159,3 +159,14 @@ def test_zone_free_times_ignore_the_session_zone(spark):
         assert csv_lines(df).first()["raw"] == "2016-03-13 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_published_table_is_read_by_name_alone(spark):
+    ld = _loader(spark, {"load/t.csv": ["id,name", "1,x", "2,", "no number,y"]})
+    with pytest.raises(ValueError):
+        read_published(spark, ld.state.root, "other")
+    assert read_published(spark, ld.state.root, "t").count() == 0
+    ld.load_tables()
+    got = read_published(spark, ld.state.root, "t")
+    assert got.columns == ["id", "name", "deleted"]
+    assert sorted(map(tuple, got.collect())) == [(1, "x", 0), (2, None, 0)]
