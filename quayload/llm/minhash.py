@@ -154,54 +154,82 @@ def _with_leaders(placed: DataFrame, turn: int) -> DataFrame:
 
 
 def _compare(size: int, percent: int):
-    """Links between components among the texts of each ``(leader, i, j)``: blocks i and j of a leader's group."""
+    """Links between the components of each pair of blocks.
+
+    Texts of side 0 are one block, compared with those of its other components;
+    texts of side 1 are compared with those of side 2, whose components differ.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("leader", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        leader, i, j, block, ids, component = (table.column(c).to_numpy() for c in ("leader", "i", "j", "block", "id", "component"))
+        table = table.sort_by([("pair", "ascending"), ("side", "ascending"), ("component", "ascending")])
+        pair, side, ids, component = (table.column(c).to_numpy() for c in ("pair", "side", "id", "component"))
         found = list(shingle_sets(table.column("text"), size))
         sizes = np.array([len(f) for f in found])
-        new = np.append(True, (leader[1:] != leader[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))
-        edges, a, b = [*np.flatnonzero(new).tolist(), len(ids)], [], []
+        edges, a, b = [*np.flatnonzero(np.append(True, pair[1:] != pair[:-1])).tolist(), len(ids)], [], []
         for first, last in zip(edges[:-1], edges[1:]):
+            middle = first + int(np.searchsorted(side[first:last], 2))
+            if side[first] == 0:
+                turns = [(k, first, first + int(np.searchsorted(component[first:last], component[k]))) for k in range(first, last)]
+            elif middle - first <= last - middle:
+                turns = [(k, middle, last) for k in range(first, middle)]
+            else:
+                turns = [(k, first, middle) for k in range(middle, last)]
             codes, at = np.unique(np.concatenate(found[first:last]), return_inverse=True)
-            ends = np.cumsum(sizes[first:last])
-            starts, own = ends - sizes[first:last], np.zeros(len(codes), np.int32)
-            for k in range(last - first):
-                mine = at[starts[k] : ends[k]]
+            starts, own = np.cumsum([0, *sizes[first:last]]), np.zeros(len(codes), np.int32)
+            for k, low, high in turns:
+                if low == high:
+                    continue
+                mine = at[starts[k - first] : starts[k - first + 1]]
+                begin, end = starts[low - first], starts[high - first]
                 own[mine] = 1
-                both = np.add.reduceat(own[at], starts)
+                both = np.add.reduceat(own[at[begin:end]], starts[low - first : high - first] - begin)
                 own[mine] = 0
-                linked = (100 * both >= percent * (sizes[first:last] + sizes[first + k] - both)) & (component[first:last] < component[first + k])
-                if i[first] != j[first]:
-                    linked &= block[first:last] != block[first + k]
+                linked = 100 * both >= percent * (sizes[low:high] + sizes[k] - both)
                 # One link to each of the other components is enough.
-                _, one = np.unique(component[first:last][linked], return_index=True)
-                b += ids[first:last][linked][one].tolist()
-                a += [int(ids[first + k])] * len(one)
+                _, one = np.unique(component[low:high][linked], return_index=True)
+                b += ids[low:high][linked][one].tolist()
+                a += [int(ids[k])] * len(one)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each group's texts ``(pair, side, id, component)``, once for every pair of blocks they are compared in.
+
+    A large component has blocks of its own, which are never compared with one
+    another; small components share blocks, each of them whole in one.
+    """
+    sizes = members.groupBy("leader", "component").agg(F.count("*").alias("n")).withColumn("large", F.col("n") > BLOCK // 2)
+    sizes = sizes.withColumn("home", F.when(F.col("large"), F.col("component")).otherwise(0))
+    blocks = sizes.groupBy("leader", "large", "home").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    placed = (
+        members.join(sizes.join(blocks, ["leader", "large", "home"]).drop("n"), ["leader", "component"])
+        .withColumn("part", F.pmod(F.xxhash64(F.when(F.col("large"), F.col("id")).otherwise(F.col("component"))), "blocks").cast("int"))
+        .select("leader", F.struct("large", "home", "part").alias("block"), "id", "component")
+    )
+    each = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("leader", F.struct("large", "home", "part").alias("i"))
+    apart = (F.col("i") < F.col("j")) & ~(F.col("i.large") & F.col("j.large") & (F.col("i.home") == F.col("j.home")))
+    pairs = each.join(each.select("leader", F.col("i").alias("j")), "leader").where(apart | (F.col("i") == F.col("j")) & ~F.col("i.large"))
+    one, two = (F.struct(F.col(c).alias("block"), F.lit(side).alias("side")) for c, side in (("i", 1), ("j", 2)))
+    alone = F.struct(F.col("i").alias("block"), F.lit(0).alias("side"))
+    sides = pairs.select("leader", F.xxhash64("leader", "i", "j").alias("pair"), F.explode(F.when(F.col("i") == F.col("j"), F.array(alone)).otherwise(F.array(one, two))).alias("s"))
+    return placed.join(sides.select("leader", "pair", "s.block", "s.side"), ["leader", "block"]).select("pair", "side", "id", "component")
+
+
 def _rest(close: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between components whose texts share a bucket, each pair compared.
 
     Buckets with the same first text form one group, which holds each text once.
     Large groups are cut into blocks and compared block by block, so neither a
-    task nor a table ever holds all pairs of a group.
+    task nor a table ever holds all pairs of a group.  Texts that are in one
+    component already are not compared.
     """
     ends = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("leader"))
     members = saved(placed.join(ends.where("low < high").select("bucket", "leader"), "bucket").select("leader", "id", "component").distinct(), "members")
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (
-        members.join(blocks, "leader")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("leader", "id", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    )
-    parts = 1 + members.count() // (4 * BLOCK)
-    return saved(dealt.join(close, "id").groupBy(F.pmod(F.xxhash64("leader", "i", "j"), F.lit(parts))).applyInArrow(_compare(size, percent), "a long, b long"), "links")
+    dealt = saved(_in_blocks(members), "blocks")
+    parts = 1 + dealt.count() // (4 * BLOCK)
+    return saved(dealt.join(close, "id").groupBy(F.pmod("pair", F.lit(parts))).applyInArrow(_compare(size, percent), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -63,6 +63,27 @@ def test_near_duplicates_equal_brute_force(spark, texts, size):
     assert [(r["component_id"], r["kept"]) for r in rows if r["doc_id"] is None] == [(None, True)]
 
 
+def test_settled_texts_are_not_compared_again(spark, monkeypatch):
+    # One component of 3,000 texts shares its bucket with a single other text.
+    def rows_of_a_task(size, percent):
+        return lambda table: pa.table({"a": pa.array([len(table)], pa.int64()), "b": pa.array([0], pa.int64())})
+
+    monkeypatch.setattr(minhash, "_compare", rows_of_a_task)
+    placed = spark.range(3001).selectExpr("7L AS bucket", "id", "IF(id < 3000, 0L, id) AS component")
+    tasks = [r["a"] for r in minhash._rest(spark.range(3001).selectExpr("id", "'text' AS text"), placed, 5, 80).collect()]
+    assert 3001 <= sum(tasks) < 3100
+    assert max(tasks) < 3000
+
+
+def test_components_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    component = {i: 0 if i < 30 else 30 if i < 50 else i - i % 3 for i in range(90)}
+    placed = spark.createDataFrame([(7, i, c) for i, c in component.items()], "bucket long, id long, component long")
+    links = minhash._rest(spark.range(90).selectExpr("id", "'one and the same text' AS text"), placed, 5, 80).collect()
+    found = {tuple(sorted((component[r["a"]], component[r["b"]]))) for r in links}
+    assert found == set(itertools.combinations(sorted(set(component.values())), 2))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
