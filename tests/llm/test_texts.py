@@ -120,3 +120,20 @@ def test_leaks(spark):
     docs[9] = (9, f"{docs[9][1]} {' '.join(changed)}")
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(7, 2), (9, 3)}
+
+
+def test_leaks_with_changed_words(spark):
+    # Short items with 3 of 16 words changed still have more than 80 % of them in order.
+    rng = random.Random(8)
+    words = [f"term{i}" for i in range(3000)]
+    items = [[rng.choice(words) for _ in range(16)] for _ in range(100)]
+    docs = []
+    for k, item in enumerate(items):
+        changed = list(item)
+        for at in rng.sample(range(16), 3):
+            changed[at] = f"other{k}"
+        docs.append((k, " ".join([*rng.choices(words, k=60), *changed, *rng.choices(words, k=60)])))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found <= {(k, k) for k in range(100)}
+    assert len(found) >= 90
