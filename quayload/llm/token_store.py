@@ -17,6 +17,7 @@ length, and ``select`` finds the k-th without decoding the others.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,7 @@ from quayload.llm.tokens import encode
 
 BLOCK_IDS = 1 << 22
 _SCHEMA = "part int, block int, first long, n_ids long, n_texts long, width int, ids binary, low_bits int, low binary, high binary, text_ids array<long>"
+_TEXTS = "id long, start long, n_tokens long, ids binary"
 _SAMPLE = 256
 
 
@@ -142,8 +144,22 @@ def _read(batches):
             )
 
 
-def read_token_file(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text: ``id``, ``start`` (ids before it in the file), ``n_tokens``, ``ids`` (little-endian, 4 bytes each)."""
+def _read_some(wanted: frozenset[int]):
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                select, rows = EliasFano.read(row).selector(), []
+                for k in (k for k, text in enumerate(row["text_ids"]) if text in wanted):
+                    start, end = select(k - 1) if k else 0, select(k)
+                    ids = np.frombuffer(row["ids"], f"<u{row['width']}", end - start, start * row["width"]).astype("<u4")
+                    rows.append({"id": row["text_ids"][k], "start": start + row["first"] + row["before"], "n_tokens": end - start, "ids": ids.tobytes()})
+                yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
+
+    return run
+
+
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The file's blocks, each with the number of ids in the parts before its own."""
     blocks = spark.read.schema(_SCHEMA).parquet(path)
     # One row per part of the file, however many texts it holds.
     totals, before = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).orderBy("part").collect(), 0
@@ -152,5 +168,15 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
         offsets.append((row["part"], before))
         before += row["n"]
     parts = spark.createDataFrame(offsets, "part int, before long")
-    return blocks.join(parts, "part").mapInArrow(_read, "id long, start long, n_tokens long, ids binary")
+    return blocks.join(parts, "part")
+
+
+def read_token_file(spark: SparkSession, path: str) -> DataFrame:
+    """One row per text: ``id``, ``start`` (ids before it in the file), ``n_tokens``, ``ids`` (little-endian, 4 bytes each)."""
+    return _blocks(spark, path).mapInArrow(_read, _TEXTS)
+
+
+def read_texts(spark: SparkSession, path: str, ids: Iterable[int]) -> DataFrame:
+    """The rows of ``read_token_file`` for a few chosen texts, without decoding the others' boundaries."""
+    return _blocks(spark, path).mapInArrow(_read_some(frozenset(ids)), _TEXTS)
 

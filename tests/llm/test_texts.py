@@ -10,7 +10,7 @@ from quayload.llm import edited_tokens, toxicity
 from quayload.llm.decontaminate import find_leaks
 from quayload.llm.packing import pack_sequences
 from quayload.llm.pages import extract_text
-from quayload.llm.token_store import EliasFano, read_token_file, write_token_file
+from quayload.llm.token_store import EliasFano, read_texts, read_token_file, write_token_file
 from quayload.llm.tokens import encode
 
 PARTS = ["the", " a", " ", "  ", "\n", " word", "é", " 123", "'s", "!!", "　", "\xa0", "<|endoftext|>"]
@@ -47,6 +47,8 @@ def test_token_file_and_packing(spark, tokenizer, tmp_path):
         want[i] = (start, [*ids_of(tokenizer, text), 0])
         start += len(want[i][1])
     assert {r["id"]: (r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in read_token_file(spark, str(tmp_path / "ids")).collect()} == want
+    some = read_texts(spark, str(tmp_path / "ids"), [0, 7, 61, 62, 999]).collect()
+    assert {r["id"]: (r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in some} == {i: want[i] for i in (0, 7, 61, 62)}
 
     pieces = pack_sequences(docs, tokenizer, size=64).collect()
     texts, sequences = {}, {}
