@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayload.llm import decontaminate, embeddings, minhash, packing, pages, suffix_array, suffix_tree, token_store, toxicity
+from quayload.llm import decontaminate, embeddings, language_model, minhash, packing, pages, suffix_array, suffix_tree, token_store, toxicity, whitening
 from quayload.llm.work import new_path
 
 
@@ -84,3 +84,15 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 13 words that an earlier one has."""
     rows = suffix_tree.remove_repeated_passages(table(spark, data_dir, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in the eight directions in which embeddings vary most, each with variance 1."""
+    return whitening.whitened_components(table(spark, data_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under an n-gram model of nine tenths of the ids."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    rows = language_model.score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return rows.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -110,3 +110,30 @@ def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         np.cumsum(BYTE_CODES[_LOWER[part] if lower else part] * up[:n], out=total[1:])
         hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         yield Words(a, part, np.searchsorted(starts, bounds), starts, ends, hashes)
+
+
+def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column, and how many each row has.
+
+    Long texts are read in pieces that end at blanks, so the memory needed does
+    not grow with a text's length beyond its words' hashes.
+    """
+    data, offsets = column_bytes(column)
+    cuts = []
+    for a, b in zip(offsets[:-1][np.diff(offsets) > _CHUNK], offsets[1:][np.diff(offsets) > _CHUNK]):
+        at = int(a) + _CHUNK
+        while at < b:
+            blank = np.flatnonzero(_SPACE[data[at : min(at + 4096, b)]])
+            if len(blank):
+                cuts.append(at + int(blank[0]))
+                at += _CHUNK
+            else:
+                at += 4096
+    bounds = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)])) if cuts else offsets
+    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(data)])
+    found = list(words(pieces, lower))
+    hashes = np.concatenate([w.hashes for w in found]) if found else np.zeros(0, np.uint64)
+    counts = np.concatenate([np.diff(w.first) for w in found]) if found else np.zeros(0, np.int64)
+    # Of rows that begin at the same byte only the last can have words.
+    rows = np.searchsorted(offsets[:-1], bounds[:-1], "right") - 1
+    return hashes, np.bincount(rows, counts, len(column)).astype(np.int64) if len(column) else counts
