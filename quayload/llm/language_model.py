@@ -20,10 +20,12 @@ and share the remaining (n + 1) / (N + n + 1), the Good-Turing estimate.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +35,23 @@ from quayload.llm.work import saved
 # Prior weights m of contexts of one word, two words, and so on; their number sets the model's order.
 PRIORS = (200.0, 5.0)
 # Words of a block and n-grams of a shard, which bound the memory of a task.
-BLOCK_WORDS, SHARD_GRAMS = 600_000, 2_000_000
+BLOCK_WORDS, SHARD_GRAMS = 500_000, 2_000_000
 _FLOOR = 0.1
 _END = np.uint64(0)
+# Words are told apart by 56 bits.  Longer n-grams take so many bits more than count the corpus's words that
+# one in 2^18 at most shares its key; shorter keys mean less to shuffle.
+_WORD_MASK = np.uint64(2**64 - 2**8)
+_SPARE_BITS = 18
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first, which compresses small ones well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers byte by byte, all lowest bytes first, compressed."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _sorted_planes(keys: np.ndarray) -> bytes:
@@ -69,7 +75,7 @@ def _blocks(docs: DataFrame, id_col: str, training: Column) -> DataFrame:
             while at < b.num_rows:
                 to = max(at + 1, int(np.searchsorted(first, first[at] + BLOCK_WORDS, "right")) - 1)
                 # A word's hash is 0 as rarely as two words share one.
-                tokens = np.insert(hashes[first[at] : first[to]], first[at + 1 : to + 1] - first[at], _END)
+                tokens = np.insert(hashes[first[at] : first[to]] & _WORD_MASK, first[at + 1 : to + 1] - first[at], _END)
                 known, numbers = np.unique(tokens, return_inverse=True)
                 row = [[b.column(0).slice(at, to - at)], [b.column(2).slice(at, to - at)], counts[at:to] + 1]
                 lists = [pa.ListArray.from_arrays([0, to - at], pa.concat_arrays(c) if isinstance(c, list) else pa.array(c)) for c in row]
@@ -85,7 +91,8 @@ def _blocks(docs: DataFrame, id_col: str, training: Column) -> DataFrame:
 class _Grams:
     """A block's n-grams of every order: which one ends at each word, and the distinct ones in rising order."""
 
-    def __init__(self, words: bytes, numbers: bytes, sizes: np.ndarray, order: int):
+    def __init__(self, words: bytes, numbers: bytes, sizes: np.ndarray, order: int, bits: int):
+        mask = np.uint64(2**64 - 2 ** max(64 - bits, 0))
         self.words = _sorted_from_planes(words)
         self.numbers = _from_planes(numbers, np.uint32).astype(np.int64)
         self.sizes = sizes
@@ -97,7 +104,7 @@ class _Grams:
         for size in range(2, order + 1):
             longer = np.zeros(n, np.uint64)
             longer[1:] = mix(key[:-1] * np.uint64(0xD6E8FEB86659FD93) + hashes[1:] + np.uint64(size))
-            key = longer
+            key = longer & mask
             whole = np.flatnonzero(place >= size - 1)
             keys, shown, ids = np.unique(key[whole], return_index=True, return_inverse=True)
             every = np.full(n, -1)
@@ -107,12 +114,12 @@ class _Grams:
             self.shown.append(whole[shown])
 
 
-def _block_grams(b: pa.RecordBatch, i: int, order: int) -> _Grams:
+def _block_grams(b: pa.RecordBatch, i: int, order: int, bits: int) -> _Grams:
     value = {c: b.column(b.schema.get_field_index(c)) for c in ("words", "numbers", "sizes")}
-    return _Grams(value["words"][i].as_py(), value["numbers"][i].as_py(), value["sizes"][i].values.to_numpy(), order)
+    return _Grams(value["words"][i].as_py(), value["numbers"][i].as_py(), value["sizes"][i].values.to_numpy(), order, bits)
 
 
-def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _total_counts(blocks: DataFrame, order: int, bits: int, shards: int) -> DataFrame:
     """What all training texts count for every block's distinct n-grams.
 
     One row per block, order and shard: the counts in the order of the block's
@@ -122,7 +129,7 @@ def _total_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(b.num_rows):
-                grams = _block_grams(b, i, order)
+                grams = _block_grams(b, i, order, bits)
                 trained = np.repeat(b.column(b.schema.get_field_index("training"))[i].values.to_numpy(zero_copy_only=False), grams.sizes)
                 block = b.column(b.schema.get_field_index("block"))[i].as_py()
                 for size, (keys, ids) in enumerate(zip(grams.keys, grams.ids), 1):
@@ -188,8 +195,10 @@ class Automaton:
             if not last:
                 fails.append(shorter)
                 backs.append(self._left(counts[size - 1], priors[size - 1]))
-        self.arcs = dict(zip(np.concatenate(arcs).tolist(), zip(np.concatenate(weights).tolist(), np.concatenate(targets).tolist())))
-        self.fails, self.backs = np.concatenate(fails).tolist(), np.concatenate(backs).tolist()
+        # Plain arrays take a tenth of the memory of lists of numbers.
+        self.weights, self.targets = array("d", np.concatenate(weights).tobytes()), array("q", np.concatenate(targets).tobytes())
+        self.arcs = dict(zip(np.concatenate(arcs).tolist(), range(len(self.weights))))
+        self.fails, self.backs = array("q", np.concatenate(fails).tobytes()), array("d", np.concatenate(backs).tobytes())
 
     @staticmethod
     def _left(counts: np.ndarray, prior: float) -> np.ndarray:
@@ -199,14 +208,15 @@ class Automaton:
         """The log10 probability of a text's words and its end."""
         state, total = 0, 0.0
         arc, fails, backs, vocabulary = self.arcs.get, self.fails, self.backs, self.vocabulary
+        weights, targets = self.weights, self.targets
         for word in words:
             found = arc(state * vocabulary + word)
             while found is None:
                 total += backs[state]
                 state = fails[state]
                 found = arc(state * vocabulary + word)
-            weight, state = found
-            total += weight
+            total += weights[found]
+            state = targets[found]
         return total
 
 
@@ -225,14 +235,15 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", prior
     kind = docs.schema[id_col].dataType.simpleString()
     blocks = saved(_blocks(docs, id_col, training), "blocks")
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    totals = saved(_total_counts(blocks, order, 1 + size // SHARD_GRAMS), "counts")
+    bits = int(size).bit_length() + _SPARE_BITS
+    totals = saved(_total_counts(blocks, order, bits, 1 + size // SHARD_GRAMS), "counts")
     trained = totals.where("size = 1").agg(F.sum("grams"), F.sum("distinct"), F.sum("single")).first()
     tokens, words, single = (v or 0 for v in trained)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for i in range(b.num_rows):
-                grams = _block_grams(b, i, order)
+                grams = _block_grams(b, i, order, bits)
                 answers = b.column(b.schema.get_field_index("answers"))[i].values
                 places = list(zip(answers.field("size").to_pylist(), answers.field("shard").to_pylist(), range(len(answers))))
                 blobs = answers.field("counts")

@@ -131,9 +131,8 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
                 at += 4096
     bounds = np.sort(np.concatenate([offsets, np.array(cuts, np.int64)])) if cuts else offsets
     pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(data)])
-    found = list(words(pieces, lower))
-    hashes = np.concatenate([w.hashes for w in found]) if found else np.zeros(0, np.uint64)
-    counts = np.concatenate([np.diff(w.first) for w in found]) if found else np.zeros(0, np.int64)
+    found = [(w.hashes, np.diff(w.first)) for w in words(pieces, lower)] or [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    hashes, counts = (np.concatenate(part) for part in zip(*found))
     # Of rows that begin at the same byte only the last can have words.
     rows = np.searchsorted(offsets[:-1], bounds[:-1], "right") - 1
     return hashes, np.bincount(rows, counts, len(column)).astype(np.int64) if len(column) else counts
