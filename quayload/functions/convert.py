@@ -22,9 +22,9 @@ DATE_STAGING_BYTES = 32
 
 # Number text: optional sign, digits with at most one decimal point and at
 # least one digit, then an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
-HEX_PATTERN = r"^[0-9a-fA-F]+$"
+HEX_PATTERN = r"^[0-9a-fA-F]+\z"
 
 DEFAULT_DATE_MASK = "YYYY-MM-DD HH24:MI:SS"
 
@@ -140,13 +140,13 @@ def mask_pattern(mask: str = DEFAULT_DATE_MASK) -> tuple[str, list[str]]:
         raise ValueError(f"date mask {mask!r} has AM or PM without a 12-hour HH12")
     first_time = next((k for k, (_, n) in enumerate(pieces) if n in _TIME_PARTS), None)
     if first_time is None:
-        return "^" + "".join(p for p, _ in pieces) + "$", names
+        return "^" + "".join(p for p, _ in pieces) + r"\z", names
     start = first_time
     while start > 0 and pieces[start - 1][1] is None:
         start -= 1
     date_part = "".join(p for p, _ in pieces[:start])
     time_part = "".join(p for p, _ in pieces[start:])
-    return "^" + date_part + "(?:" + time_part + ")?$", names
+    return "^" + date_part + "(?:" + time_part + r")?\z", names
 
 
 def parse_date(text: Column, mask: str = DEFAULT_DATE_MASK) -> Column:

@@ -10,7 +10,8 @@ A record is one line of fields separated by commas.  A field is either
 An empty field, quoted or not, is NULL.  The texts ``NULL`` and ``\\N`` are
 ordinary values, and so are double quotes and backslashes.  A line that does
 not match the pattern (an unclosed quote, text after a closing quote) is
-malformed.
+malformed.  Patterns end in ``\\z``, since ``$`` would also match before a last
+line terminator and let it pass.
 
 Everything here is a native Spark expression (Java regular expressions and
 higher-order functions), so parsing runs inside the scan stage with no Python
@@ -26,11 +27,11 @@ from pyspark.sql import functions as F
 FIELD_PATTERN = r"[ \t]*+'(?:[^']++|'')*+'[ \t]*+|[ \t]*+(?!')[^,]*+"
 
 # A whole record: fields joined by commas, nothing else.
-RECORD_PATTERN = "^(?:" + FIELD_PATTERN + ")(?:,(?:" + FIELD_PATTERN + "))*+$"
+RECORD_PATTERN = "^(?:" + FIELD_PATTERN + ")(?:,(?:" + FIELD_PATTERN + "))*+\\z"
 
 # Finds each field in turn: it starts the line or follows a comma, and ends at
 # a comma or at the end of the line.
-_FIELD_SCAN = r"(?:^|(?<=,))(" + FIELD_PATTERN + r")(?:,|$)"
+_FIELD_SCAN = r"(?:^|(?<=,))(" + FIELD_PATTERN + r")(?:,|\z)"
 
 _BYTE_ORDER_MARK = "﻿"
 
@@ -38,7 +39,7 @@ _BYTE_ORDER_MARK = "﻿"
 def clean_line(raw: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return."""
     no_bom = F.regexp_replace(raw, "^" + _BYTE_ORDER_MARK, "")
-    return F.regexp_replace(no_bom, "\r$", "")
+    return F.regexp_replace(no_bom, r"\r\z", "")
 
 
 def is_record(line: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayload.jobs.common import bindings, loader, table
 from quayload.plans.load import Loader
+from quayload.plans.scripts import read_scripts
 from quayload.plans.state import new_work_dir
 from quayload.operators import scan as scan_ops
 from quayload.sources.lines import materialize_lines, read_load_directory
@@ -89,6 +90,18 @@ def load_directory_with_hooks(spark: SparkSession, data_dir: str, hooks: dict) -
     return ld.results(ld.load_tables())
 
 
+def load_post_scripts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The table-by-table load with the post-load scripts that ``folder`` keeps, one file per table.
+
+    A table's script is its only hook: without one, nothing numbers its keys.
+    ``rows_changed`` counts the candidate rows that a script left different, also
+    if the table then fails.
+    """
+    ld = loader(spark, data_dir, "load-scripts", scripts=read_scripts(spark, folder))
+    rows = [(r.name, r.script_ran, r.rows_changed, *(r.row()[i] for i in (1, 4, 5))) for r in ld.load_tables()]
+    return spark.createDataFrame(rows, "table_name string, script_ran boolean, rows_changed bigint, status string, rows_loaded bigint, error string")
+
+
 # Example hooks: tidy coded values before validation, the way a data team
 # fixes known export quirks without editing the files.
 NORMALIZE_CODES_HOOKS = {

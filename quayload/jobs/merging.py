@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from quayload.jobs.common import loader, table
 from quayload.operators import scan as scan_ops
+from quayload.operators.history import version_history
 from quayload.operators.transform import latest_per_key, upsert as upsert_op
+from quayload.plans.sync import sync_tables
 
 _ORDER = ["arrived_at", "file_path", "line_no"]
 
@@ -106,3 +108,27 @@ def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts after the contact files win over the existing rows by id."""
     return _merge_files(spark, data_dir, "contacts", "upsert-contacts")
+
+
+def sync_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target brought up to date from the files, and what became of each id's newest record."""
+    return sync_tables(loader(spark, data_dir, "sync"))
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's successive versions with their periods of validity, as written once.
+
+    The existing row is an account's oldest version; each delivery that changes it
+    adds one.
+    """
+    ld = loader(spark, data_dir, "account-history")
+    (run,) = ld.stage_all(["accounts"])
+    names = ld.schemas["accounts"].names
+    old = ld.existing("accounts", ld.state.current()).select(
+        *names, F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit("").alias("file_path"), F.lit(0).alias("line_no")
+    )
+    if run.status != "skipped":
+        old = old.unionByName(ld.accepted_rows(run, extra=tuple(_ORDER)).where(F.col("id").isNotNull()).select(*names, *_ORDER))
+    path = f"{ld.work_dir}/history/accounts"
+    version_history(old, "id", "arrived_at", ["file_path", "line_no"]).write.parquet(path)
+    return spark.read.parquet(path)

@@ -186,6 +186,26 @@ def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK
     )
 
 
+def salvaged_fields(staged: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK) -> DataFrame:
+    """Rejected lines with only their unreadable fields blanked, so that they load.
+
+    Every field is checked against all staging and conversion rules, not just up
+    to the line's first failure.  Adds ``blanked``, the failing columns in header
+    order, and sets their entries of ``fields`` to NULL.  Malformed lines have no
+    fields to keep: both are NULL.
+    """
+    bad = []
+    for i, c in enumerate(binding.columns):
+        check = convert_field(F.col("fields")[i], c, date_mask)
+        bad.append(F.coalesce(check.staging, check.conversion).isNotNull())
+    # The checks run once, as a column of their own.
+    checked = staged.where(F.col("reject").isNotNull()).select("*", F.array(*bad).alias("_bad"))
+    names = F.array(*[F.when(F.col("_bad")[i], F.lit(c.column_name)) for i, c in enumerate(binding.columns)])
+    kept = F.transform("fields", lambda f, i: F.when(~F.get(F.col("_bad"), i), f))
+    sound = ~F.col("malformed")
+    return checked.withColumns({"blanked": F.when(sound, F.array_compact(names)), "fields": F.when(sound, kept)}).drop("_bad")
+
+
 def field_values(lines: DataFrame, bindings: dict[str, Binding], data_types: tuple[str, ...], build, root: str = DEFAULT_ROOT, date_mask: str = DEFAULT_DATE_MASK) -> DataFrame | None:
     """One row per non-NULL field of the chosen column types on well-formed lines.
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from quayload.operators.constraints import Constraint, collect_constraints, prim
 from quayload.operators.scan import DEFAULT_ROOT, Binding, collect_bindings, records
 from quayload.operators.stage import spec_schema, stage, widen
 from quayload.operators.transform import fill_sequence
+from quayload.plans.scripts import CHANGED, Script
 from quayload.plans.state import LoadState, Snapshot
 from quayload.spec import TableSpec, collect_specs
 
@@ -108,7 +110,10 @@ class TableRun:
     segment: str | None = None
     rewrite: bool = False
     new_rows: DataFrame | None = None
-    used: int = 0
+    # Each sequence's last value handed out to this table, if any.
+    drawn: dict[str, int] = field(default_factory=dict)
+    script_ran: bool = False
+    rows_changed: int = 0
     violations: dict[str, int] = field(default_factory=dict)
 
     def row(self) -> tuple:
@@ -121,7 +126,9 @@ class Loader:
 
     ``work_dir`` receives staging files, rejects, bad files, the audit and the
     published segments; the state lives in ``work_dir/warehouse`` unless a
-    ``state`` is given (to continue from an earlier load).
+    ``state`` is given (to continue from an earlier load).  With ``scripts``, each
+    table's script (see :mod:`quayload.plans.scripts`) is its only hook, and
+    nothing else numbers its keys.
     """
 
     def __init__(
@@ -136,6 +143,7 @@ class Loader:
         specs: dict[str, TableSpec] | None = None,
         constraints: list[Constraint] | None = None,
         sequences: bool = True,
+        scripts: dict[str, Script] | None = None,
     ):
         self.spark = spark
         self.inputs = inputs
@@ -152,6 +160,11 @@ class Loader:
             r["table_name"].lower(): Sequence(r["sequence_name"], r["table_name"].lower(), r["column_name"].lower(), int(r["increment_by"]))
             for r in seq_rows
         }
+        self.steps = {s.name.upper(): (s.name, s.increment) for s in self.sequences.values()}
+        self.scripts = scripts
+        # Scripts of several tables may draw from one sequence at the same time.
+        self._handed_out: dict[str, int] = {}
+        self._drawing = Lock()
         start_numbers = {r["sequence_name"]: int(r["last_number"]) for r in seq_rows}
         self.state = state or LoadState(spark, f"{self.work_dir}/warehouse")
         self.schemas: dict[str, StructType] = {}
@@ -246,6 +259,9 @@ class Loader:
         """
         name = run.name
         new = self.accepted_rows(run)
+        if self.scripts is not None:
+            self.run_script(run, snap, new)
+            return
         seq = self.sequences.get(name)
         hook = self.hooks.get(name)
         run.segment = self.state.segment_path(name)
@@ -258,7 +274,8 @@ class Loader:
             order = list(PROVENANCE) + [c for c in (pk.columns if pk else ()) if c in base.columns]
             start = snap.sequences[seq.name] + seq.increment
             filled = fill_sequence(base.drop(FILLED), seq.column, start, seq.increment, order_by=order, flag=FILLED)
-            run.used = filled.used
+            if filled.used:
+                run.drawn[seq.name] = filled.last
             base = filled.df.select(*base.columns)
         if hook is not None:
             base = apply_hook(self.spark, hook, name, base)
@@ -266,6 +283,33 @@ class Loader:
         run.rewrite = whole
         run.new_rows = self.spark.read.parquet(run.segment)
 
+    def run_script(self, run: TableRun, snap: Snapshot, new: DataFrame) -> None:
+        """Write the segment that a table's script leaves, or only the new rows without one."""
+        script = self.scripts.get(run.name)
+        run.segment = self.state.segment_path(run.name)
+        base = new
+
+        def draw(sequence: str, count: int) -> tuple[int, int]:
+            if sequence not in self.steps:
+                raise ValueError(f"the script of {run.name} names an unknown sequence {sequence}")
+            name, step = self.steps[sequence]
+            with self._drawing:
+                first = self._handed_out.get(name, snap.sequences[name]) + step
+                if count:
+                    self._handed_out[name] = run.drawn[name] = first + (count - 1) * step
+            return first, step
+
+        if script is not None:
+            pk = primary_key(self.constraints, run.name)
+            order = list(PROVENANCE) + [c for c in (pk.columns if pk else ()) if c in self.schemas[run.name].names]
+            base = script.run(self.candidate_frame(run.name, snap, new), order, draw)
+            run.script_ran = run.rewrite = True
+        base.write.mode("overwrite").parquet(run.segment)
+        run.new_rows = self.spark.read.parquet(run.segment)
+        if script is not None:
+            run.rows_changed = run.new_rows.where(CHANGED).count()
+            run.new_rows = run.new_rows.drop(CHANGED)
+
     def candidate_frame(self, name: str, snap: Snapshot, new: DataFrame) -> DataFrame:
         old = self.existing(name, snap).select(
             F.lit("target").alias("_source"),
@@ -347,9 +391,10 @@ class Loader:
         for run in runs:
             paths = [run.segment] if run.rewrite else snap.tables.get(run.name, []) + [run.segment]
             tables[run.name] = paths
-            seq = self.sequences.get(run.name)
-            if seq is not None and run.used:
-                sequences[seq.name] = snap.sequences[seq.name] + run.used * seq.increment
+            for name, last in run.drawn.items():
+                # Of several tables' draws the furthest counts, in the sequence's direction.
+                step = self.steps[name.upper()][1]
+                sequences[name] = last if name not in sequences or (last - sequences[name]) * step > 0 else sequences[name]
         files = None
         if self.file_key is not None:
             files = {self.file_key: {"status": "loaded", "arrived_at": self.file_arrived, "rows": [[r.name, "loaded", r.rows_read, r.rows_rejected, r.accepted, None] for r in runs]}}

@@ -81,6 +81,11 @@ def test_good_values(spark, field, text, value):
         ("created", "2016-02-30 00:00:00", "bad_date", "conversion"),
         ("created", "0000-00-00 00:00:00", "bad_date", "conversion"),
         ("created", "2016-01-02 03:04:05.123", "bad_date", "conversion"),
+        # Line terminators that aren't line ends of the file belong to the field.
+        ("created", "2016-01-02 03:04:05\u0085", "bad_date", "conversion"),
+        ("payload", "0A\u0085", "bad_hex", "conversion"),
+        ("qty", "12\r", "bad_number", "staging"),
+        ("qty", "12\u2028", "bad_number", "staging"),
         ("created", "2016-01-02 03:04:05." + "1" * 13, "too_long", "staging"),
     ],
 )

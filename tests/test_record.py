@@ -24,6 +24,9 @@ CASES = [
     ("12,'a'b,c", None),
     ("13,NULL,\\N", ["13", "NULL", "\\N"]),
     ("14,'''','a'''", ["14", "'", "a'"]),
+    ("15,'a'\u0085,c", None),
+    ("16,x,'a'\u2028", None),
+    ("17,x,y\r\r", ["17", "x", "y\r"]),
 ]
 
 
