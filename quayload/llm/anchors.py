@@ -35,6 +35,11 @@ class RunHasher:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.total[ends] - self.total[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
+    @classmethod
+    def forget(cls) -> None:
+        """Free the tables of powers, which otherwise keep the size of the longest sequence."""
+        cls._up = cls._down = np.ones(0, np.uint64)
+
     def fixed(self, size: int) -> np.ndarray:
         """Hashes of all runs of ``size`` symbols."""
         n = len(self.total) - size

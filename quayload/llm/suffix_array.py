@@ -21,7 +21,9 @@ from quayload.llm.anchors import RunHasher, stretches
 from quayload.llm.text import BYTE_CODES, column_bytes, row_groups
 from quayload.llm.work import saved
 
-SEED, SHARD_BYTES = 32, 2 << 20
+SEED, SHARD_BYTES = 32, 1 << 20
+# Windows hashed at a time.
+_HASHED = 1 << 17
 _LETTERS = 258
 _NONE = np.zeros(0, np.int32)
 
@@ -90,12 +92,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     smaller[:-1] = np.append(step, 1)[next_step] > 0
     lms = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
     if len(lms) > 1:
-        hasher = RunHasher(text.astype(np.uint64) + np.uint64(1))
+        hasher = RunHasher(text + np.uint64(1))
         place = np.full(n, -1, np.int32)
         place[lms] = np.arange(len(lms))
         order = place[_induce(text, smaller, lms)]
         order = order[order >= 0]
         content = hasher(lms, np.append(lms[1:] + 1, n))[order]
+        del hasher
         rank = np.empty(len(lms), np.int64)
         rank[order] = np.cumsum(np.append(True, content[1:] != content[:-1]))
         names, reach = rank[order[-1]], 1
@@ -124,8 +127,12 @@ def repeated_windows(texts: pa.Array, windows: np.ndarray, length: int) -> np.nd
     place[at] = np.arange(len(at))
     order = place[suffix_array(text, length)]
     order = order[order >= 0]
-    content = RunHasher(BYTE_CODES[text & 0xFF] + text.astype(np.uint64)).fixed(length)[at[order]]
-    same = np.concatenate([[False], content[1:] == content[:-1], [False]])
+    hasher = RunHasher(BYTE_CODES[text & 0xFF] + text)
+    same = np.zeros(len(order) + 1, bool)
+    for a in range(0, len(order) - 1, _HASHED):
+        found = at[order[a : a + _HASHED + 1]]
+        content = hasher(found, found + length)
+        same[a + 1 : a + len(found)] = content[1:] == content[:-1]
     out = np.zeros(len(at), bool)
     out[order] = same[1:] | same[:-1]
     return out
@@ -164,6 +171,8 @@ def _search(length: int):
     def run(table: pa.Table) -> pa.Table:
         windows = table.column("windows").to_numpy()
         found = repeated_windows(table.column("data"), windows, length)
+        # The worker lives on for other tasks, which need no tables of this size.
+        RunHasher.forget()
         text = np.repeat(np.arange(len(windows)), windows)
         edge = np.ones(len(found) + 1, bool)
         edge[1:-1] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -84,7 +84,7 @@ class Words:
 
 
 def row_groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of whole rows that hold about a megabyte each."""
+    """Ranges of whole rows that hold about half a megabyte each."""
     at = 0
     while at < len(offsets) - 1:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _CHUNK, "right")) - 1)
