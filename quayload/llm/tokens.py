@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _WHITE = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{180E}\x{2000}-\x{200F}\x{2028}-\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-_TEXTS, _REMEMBERED = 10_000, 150_000
+_TEXTS, _REMEMBERED, _GATHERED = 10_000, 150_000, 1 << 17
 _MARK = "\x00"
 _UNSAFE = f" {_WHITE}|{_WHITE} |{_MARK}"
 # Where a text may be cut.
@@ -58,9 +58,15 @@ def _known(pieces: list[str], path: str) -> list[bytes]:
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``values[start : start + length]``, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+    out, at = np.empty(int(lengths.sum()), values.dtype), 0
+    # A part at a time, since the places take several times the memory of the values.
+    for a in range(0, len(starts), _GATHERED):
+        size = lengths[a : a + _GATHERED]
+        ends = np.cumsum(size)
+        to = at + int(ends[-1])
+        out[at:to] = values[np.repeat(starts[a : a + _GATHERED] - (ends - size), size) + np.arange(to - at)]
+        at = to
+    return out
 
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +84,12 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     pieces = pc.split_pattern(marked, _MARK)
     bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
     coded = pieces.flatten().dictionary_encode()
-    index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    # What is no longer needed makes room for the pieces' strings.
+    del marked, pieces
+    index = coded.indices.to_numpy(zero_copy_only=False).copy()
     found = _known(coded.dictionary.to_pylist(), path)
+    del coded
+    pa.default_memory_pool().release_unused()
     whole = np.flatnonzero(unsafe.to_numpy(zero_copy_only=False))
     # A text that can't be cut is one empty piece so far.
     index[bounds[whole]] = len(found) + np.arange(len(whole))
