@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayload.jobs.common import bindings, loader, table
+from quayload.plans.files import folder_loader
 from quayload.plans.load import Loader
 from quayload.plans.scripts import read_scripts
 from quayload.plans.state import new_work_dir
@@ -102,6 +103,19 @@ def load_post_scripts(spark: SparkSession, data_dir: str, folder: str) -> DataFr
     return spark.createDataFrame(rows, "table_name string, script_ran boolean, rows_changed bigint, status string, rows_loaded bigint, error string")
 
 
+def restore_table(spark: SparkSession, data_dir: str, folder: str, name: str, date_mask: str) -> DataFrame:
+    """The rows of ``name`` restored from another system's full export in ``folder``.
+
+    The export goes into an empty table with the catalog's widths, with dates in
+    ``date_mask`` and large texts and binaries of any length; no hook runs and no
+    constraint is checked.
+    """
+    spec = collect_specs(table(spark, data_dir, "table_columns"))[name]
+    ld = folder_loader(spark, folder, {}, new_work_dir(spark, "restore"), specs={name: spec}, date_mask=date_mask, lob_bytes=None)
+    ld.load_tables([name])
+    return ld.existing(name, ld.state.current())
+
+
 # Example hooks: tidy coded values before validation, the way a data team
 # fixes known export quirks without editing the files.
 NORMALIZE_CODES_HOOKS = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayload.jobs.common import table
 from quayload.operators import scan as scan_ops
-from quayload.operators.transform import update_where as update_where_op
+from quayload.operators.transform import fill_sequence, update_where as update_where_op
 from quayload.plans.state import new_work_dir
 from quayload.sources.export import csv_lines, header_line, numbered_lines, write_csv
 
@@ -53,6 +53,39 @@ def cluster_cases_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_by_key(table(spark, data_dir, "cases"), "account_id", path, tiebreak="id")
 
 
+def cluster_by_keys(df: DataFrame, keys: list[str], path: str, tiebreak: str, files: int = 144) -> DataFrame:
+    """Rewrite ``df`` so that a lookup by any one of ``keys`` reads few of its files.
+
+    The rows are cut into equally large slabs by the first key, each slab into
+    equally large parts by the next one, and so on; the last parts are the files.
+    With two keys and n files, a value lies in about 1 of the root of n slabs, and
+    in about one file of each slab.  ``tiebreak`` (a unique column) lets a frequent
+    value spread over several files.  Ranks come from distributed sorts, so no
+    task sees a whole slab, and every file has the same number of rows.
+
+    Returns the written table with ``file_no``, its files' folder number.  Each
+    file's rows and ranges of all keys are in ``<path>/_file_ranges``.
+    """
+    per_key = max(1, round(files ** (1 / len(keys))))
+    total = max(df.count(), 1)
+    placed, parts, before = df.withColumn("_part", F.lit(0).cast("bigint")), 1, ["_part"]
+    for key in keys:
+        ranked = fill_sequence(placed.withColumn("_rank", F.lit(None).cast("bigint")), "_rank", 0, order_by=[*before, key, tiebreak], flag=None)
+        parts *= per_key
+        placed = ranked.df.withColumn("_part", F.floor(F.col("_rank") * parts / total)).drop("_rank")
+    placed = placed.withColumnRenamed("_part", "file_no").withColumn("file_no", F.col("file_no").cast("int"))
+    placed.repartition("file_no").sortWithinPartitions("file_no", *keys).write.partitionBy("file_no").parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    ranges = [f(k).alias(f"{name}_{k}") for k in keys for name, f in (("min", F.min), ("max", F.max))]
+    out.groupBy("file_no").agg(F.count(F.lit(1)).alias("rows"), *ranges).write.parquet(f"{path}/_file_ranges")
+    return out
+
+
+def cluster_cases_by_account_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases rewritten so that lookups by account and by day both read few files."""
+    return cluster_by_keys(table(spark, data_dir, "cases"), ["account_id", "date_entered"], new_work_dir(spark, "clustered") + "/cases", "id")
+
+
 def export_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` in the loader's CSV format and return its lines, header first.
 

@@ -140,13 +140,16 @@ def table_records(lines: DataFrame, binding: Binding, root: str = DEFAULT_ROOT)
     )
 
 
-def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK, root: str = DEFAULT_ROOT) -> DataFrame:
+def stage(
+    lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK, root: str = DEFAULT_ROOT, lob_bytes: int | None = LOB_STAGING_BYTES
+) -> DataFrame:
     """Converted columns and the first failure of every data line of a bound table.
 
     Columns: file_path, line_no, table_name, raw, arrived_at, malformed,
     fields, one converted column per header column (target type, lower-case
     name), ``reject`` (struct of column_name and reason, NULL when accepted)
-    and ``tier`` (``staging``, ``conversion`` or NULL).
+    and ``tier`` (``staging``, ``conversion`` or NULL).  Without ``lob_bytes``, large
+    texts and binaries may have any length.
     """
     if not binding.binds:
         raise ValueError(f"table {binding.table_name} does not bind: {binding.error}")
@@ -162,7 +165,7 @@ def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK
 
     checks: list[tuple[ColumnSpec, FieldCheck]] = []
     for i, c in enumerate(binding.columns):
-        checks.append((c, convert_field(F.col("fields")[i], c, date_mask, memo=memo)))
+        checks.append((c, convert_field(F.col("fields")[i], c, date_mask, lob_bytes, memo)))
     base = base.select("*", *[e.alias(n) for n, e in shared.items()])
 
     def tagged(c: ColumnSpec, reason: Column) -> Column:
@@ -186,7 +189,7 @@ def stage(lines: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK
     )
 
 
-def salvaged_fields(staged: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK) -> DataFrame:
+def salvaged_fields(staged: DataFrame, binding: Binding, date_mask: str = DEFAULT_DATE_MASK, lob_bytes: int | None = LOB_STAGING_BYTES) -> DataFrame:
     """Rejected lines with only their unreadable fields blanked, so that they load.
 
     Every field is checked against all staging and conversion rules, not just up
@@ -196,7 +199,7 @@ def salvaged_fields(staged: DataFrame, binding: Binding, date_mask: str = DEFAUL
     """
     bad = []
     for i, c in enumerate(binding.columns):
-        check = convert_field(F.col("fields")[i], c, date_mask)
+        check = convert_field(F.col("fields")[i], c, date_mask, lob_bytes)
         bad.append(F.coalesce(check.staging, check.conversion).isNotNull())
     # The checks run once, as a column of their own.
     checked = staged.where(F.col("reject").isNotNull()).select("*", F.array(*bad).alias("_bad"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from quayload.operators.constraints import Constraint
 from quayload.plans.load import LoadInputs, Loader, TableRun
 from quayload.sources.lines import materialize_lines, read_load_directory
-from quayload.spec import spec_from_schema
+from quayload.spec import TableSpec, spec_from_schema
 
 
 def folder_loader(
@@ -24,16 +24,20 @@ def folder_loader(
     work_dir: str,
     constraints: list[Constraint] | None = None,
     strict: bool = False,
+    specs: dict[str, TableSpec] | None = None,
+    **settings,
 ) -> Loader:
     """A loader for the CSV files in ``folder`` into empty targets of the given schemas.
 
     The folder's lines are read once with their line numbers and written to
-    ``work_dir`` so every later step sees the same numbering.
+    ``work_dir`` so every later step sees the same numbering.  ``specs`` replaces the
+    specifications that the schemas give, and ``settings`` go to the loader: a date
+    mask, hooks, scripts, or the cap of large objects.
     """
     lines = materialize_lines(read_load_directory(spark, folder), f"{work_dir.rstrip('/')}/lines")
-    specs = {name: spec_from_schema(name, schema) for name, schema in schemas.items()}
+    specs = specs or {name: spec_from_schema(name, schema) for name, schema in schemas.items()}
     inputs = LoadInputs(lines=lines, table_columns=None, table_constraints=None, key_sequences=None, targets={})
-    return Loader(spark, inputs, work_dir, specs=specs, constraints=constraints or [], sequences=False, strict=strict)
+    return Loader(spark, inputs, work_dir, specs=specs, constraints=constraints or [], sequences=False, strict=strict, **settings)
 
 
 def load_folder(
@@ -43,9 +47,10 @@ def load_folder(
     work_dir: str,
     constraints: list[Constraint] | None = None,
     phased: bool = False,
+    **settings,
 ) -> tuple[Loader, list[TableRun]]:
     """Load every ``<name>.csv`` of ``folder`` table by table, or phase by phase."""
-    ld = folder_loader(spark, folder, schemas, work_dir, constraints)
+    ld = folder_loader(spark, folder, schemas, work_dir, constraints, **settings)
     runs = ld.load_tables_phased() if phased else ld.load_tables()
     return ld, runs
 

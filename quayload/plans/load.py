@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayload.functions.convert import DEFAULT_DATE_MASK
+from quayload.functions.convert import DEFAULT_DATE_MASK, LOB_STAGING_BYTES
 from quayload.operators.constraints import Constraint, collect_constraints, primary_key, violation_counts
 from quayload.operators.scan import DEFAULT_ROOT, Binding, collect_bindings, records
 from quayload.operators.stage import spec_schema, stage, widen
@@ -128,7 +128,8 @@ class Loader:
     published segments; the state lives in ``work_dir/warehouse`` unless a
     ``state`` is given (to continue from an earlier load).  With ``scripts``, each
     table's script (see :mod:`quayload.plans.scripts`) is its only hook, and
-    nothing else numbers its keys.
+    nothing else numbers its keys.  ``lob_bytes`` caps large texts and binaries, and
+    None lifts the cap.
     """
 
     def __init__(
@@ -144,11 +145,13 @@ class Loader:
         constraints: list[Constraint] | None = None,
         sequences: bool = True,
         scripts: dict[str, Script] | None = None,
+        lob_bytes: int | None = LOB_STAGING_BYTES,
     ):
         self.spark = spark
         self.inputs = inputs
         self.work_dir = work_dir.rstrip("/")
         self.date_mask = date_mask
+        self.lob_bytes = lob_bytes
         self.strict = strict
         self.specs: dict[str, TableSpec] = specs if specs is not None else collect_specs(inputs.table_columns)
         self.bindings: dict[str, Binding] = collect_bindings(inputs.lines, self.specs, inputs.root)
@@ -176,6 +179,7 @@ class Loader:
         # Set when this load stands for one source file of a file stream.
         self.file_key: str | None = None
         self.file_arrived = None
+        self.file_facts: dict = {}
 
     # ------------------------------------------------------------ helpers
 
@@ -210,7 +214,7 @@ class Loader:
         """
         b = self.bindings[run.name]
         path = f"{self.work_dir}/staged/{run.name}"
-        stage(self.inputs.lines, b, self.date_mask, self.inputs.root).write.mode("overwrite").parquet(path)
+        stage(self.inputs.lines, b, self.date_mask, self.inputs.root, self.lob_bytes).write.mode("overwrite").parquet(path)
         staged = self.spark.read.parquet(path)
         run.staged = staged
         rejected = staged.where(F.col("tier") == "staging") if self.strict else staged.where(F.col("reject").isNotNull())
@@ -397,7 +401,7 @@ class Loader:
                 sequences[name] = last if name not in sequences or (last - sequences[name]) * step > 0 else sequences[name]
         files = None
         if self.file_key is not None:
-            files = {self.file_key: {"status": "loaded", "arrived_at": self.file_arrived, "rows": [[r.name, "loaded", r.rows_read, r.rows_rejected, r.accepted, None] for r in runs]}}
+            files = {self.file_key: {**self.file_facts, "status": "loaded", "arrived_at": self.file_arrived, "rows": [[r.name, "loaded", r.rows_read, r.rows_rejected, r.accepted, None] for r in runs]}}
         self.state.commit(tables=tables, sequences=sequences, files=files)
 
     # ------------------------------------------------------------ plans

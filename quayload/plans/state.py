@@ -142,6 +142,12 @@ class LoadState:
         self._cached = snap
         return version
 
+    def recorded_at(self, kind: str) -> DataFrame:
+        """When each entry of a kind was first recorded: ``name``, ``finished_at``."""
+        written = F.col("_metadata.file_modification_time")
+        entries = self.spark.read.schema(_ENTRY_SCHEMA).json(self.state_dir).where(F.col("kind") == kind)
+        return entries.select("name", written.alias("at")).groupBy("name").agg(F.min("at").alias("finished_at"))
+
     def initialize(self, tables: dict[str, list[str]], sequences: dict[str, int], schemas: dict[str, StructType]) -> Snapshot:
         """Record the starting tables and sequences unless state already exists, and columns not yet known."""
         snap = self.current()

@@ -7,6 +7,7 @@ from load_lines import lines_frame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from quayload.jobs.maintenance import cluster_by_keys
 from quayload.operators.constraints import Constraint
 from quayload.plans.files import folder_loader, load_folder, published
 from quayload.plans.load import LoadInputs, Loader
@@ -170,3 +171,38 @@ def test_published_table_is_read_by_name_alone(spark):
     got = read_published(spark, ld.state.root, "t")
     assert got.columns == ["id", "name", "deleted"]
     assert sorted(map(tuple, got.collect())) == [(1, "x", 0), (2, None, 0)]
+
+
+def test_clustering_by_two_keys_reads_few_files_for_either(spark, tmp_path):
+    # One account has a fifth of the rows, and some keys are NULL.
+    rows = spark.range(3000).selectExpr(
+        "id", "CASE WHEN id % 5 = 0 THEN 'hot' WHEN id % 97 = 0 THEN NULL ELSE sha1(CAST(id % 400 AS STRING)) END AS account", "CAST(hash(id) % 300 AS INT) AS day"
+    )
+    out = cluster_by_keys(rows, ["account", "day"], str(tmp_path / "c"), "id", files=64)
+    assert out.drop("file_no").exceptAll(rows).count() == 0 == rows.exceptAll(out.drop("file_no")).count()
+    ranges = spark.read.parquet(str(tmp_path / "c" / "_file_ranges")).collect()
+    assert len(ranges) == 64 and max(r["rows"] for r in ranges) <= 48
+    for key in ("account", "day"):
+        counts = {r[key]: r["count"] for r in rows.groupBy(key).count().where(f"{key} IS NOT NULL").collect()}
+        for value, n in counts.items():
+            read = sum(r[f"min_{key}"] is not None and r[f"min_{key}"] <= value <= r[f"max_{key}"] for r in ranges)
+            assert read / 64 <= 0.25 + n / 3000 + 2 / 64, (key, value)
+
+
+def test_restores_take_a_mask_and_large_objects(spark, tmp_path):
+    # Made-up export with a text and a binary beyond the usual cap.
+    (tmp_path / "t.csv").write_text(f"id,body,data,at\n1,{'x' * 9000},{'0a' * 5000},05-mar-2026 12:07:00 am\n2,,,2026-03-05\n")
+    spec = TableSpec(
+        "t",
+        (
+            ColumnSpec("t", "id", 1, "NUMBER", "int", None, False, None, True, True, 9, 0),
+            ColumnSpec("t", "body", 2, "CLOB", "string", 4000, False, None, True, True),
+            ColumnSpec("t", "data", 3, "BLOB", "binary", 4000, False, None, True, True),
+            ColumnSpec("t", "at", 4, "DATE", "timestamp_ntz", 32, False, None, True, True),
+        ),
+    )
+    for cap, loaded in ((None, 1), (4000, 0)):
+        ld = folder_loader(spark, str(tmp_path), {}, new_work_dir(spark, "restore"), specs={"t": spec}, date_mask="DD-MON-YYYY HH12:MI:SS AM", lob_bytes=cap)
+        (run,) = ld.load_tables()
+        assert (run.status, run.accepted) == ("loaded", loaded)
+        assert [(len(r["body"]), len(r["data"]), str(r["at"])) for r in published(ld, "t").collect()] == [(9000, 5000, "2026-03-05 00:07:00")] * loaded
