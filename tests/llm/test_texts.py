@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from quayload.llm import edited_tokens, toxicity
 from quayload.llm.decontaminate import find_leaks
 from quayload.llm.packing import pack_sequences
-from quayload.llm.pages import extract_text
+from quayload.llm.pages import extract_text, main_text
 from quayload.llm.token_store import EliasFano, read_texts, read_token_file, write_token_file
 from quayload.llm.tokens import encode
 
@@ -90,6 +90,24 @@ def test_page_text(spark):
     assert [r["text"] for r in sorted(got, key=lambda r: r["page_id"])] == [article, article, "", "", "Only text"]
 
 
+def test_density_chooses_the_regions_of_a_page():
+    # Made-up pages; the long and the short text differ much in density.
+    long, short = "Many words. " * 150 + "End", "Fewer words. " * 20 + "End"
+    menu = "<div id=top><a href=/>Home</a> <a href=/x>About us</a></div>"
+    pages = {
+        f"<body>{menu}<div><section><p>{long}</section><section><p>{short}</section></div>": [long, short],
+        f"<body>{menu}<div class='content no-sidebar'><h2>Part</h2><p>{long}</div>": ["Part", long],
+        f"<article><header><h1>Title</h1><p>By someone</header><p>{long}</article><div>Elsewhere</div>": ["Title", long],
+        f"<article><p>{long}<div><a href=/x>Buy now</a></div><p>{short}</article>": [long, short],
+        f"<article><h1><a href=/>Title</a></h1><div><p>{long}</div><div class=comment-list>Nice!</div></article>": ["Title", long],
+        f"<div><div><p>{long}</div><div><p>{short}<div>Note</div></div></div>": [long, short, "Note"],
+        f"<article><p>{long}</article>{menu}<article><p>{long}</article>": [long, long],
+    }
+    for html, lines in pages.items():
+        assert main_text(html) == "\n".join(lines)
+    assert main_text("<div>" * 20_000 + "Deep") == "Deep"
+
+
 def test_lexicon_matches_misspellings():
     matcher = toxicity.LexiconMatcher(["rotten$", "blargh", "vex$"])
     assert [matcher.edits(w) for w in ("rotten", "roten", "rottenn", "rottens!", "blarghing", "blrghing", "vex", "vexx", "clean", "")] == [0, 1, 1, None, 0, 1, 0, None, None, None]
