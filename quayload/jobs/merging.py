@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from quayload.jobs.common import loader, table
 from quayload.operators import scan as scan_ops
+from quayload.operators.changes import field_changes
+from quayload.operators.duplicates import plain_name, repointed, superseded
 from quayload.operators.history import version_history
 from quayload.operators.transform import latest_per_key, upsert as upsert_op
-from quayload.plans.sync import sync_tables
+from quayload.plans.deliveries import undo_delivery as undo
+from quayload.plans.load import Loader, TableRun
+from quayload.plans.sync import merged_winners, sync_tables
 
 _ORDER = ["arrived_at", "file_path", "line_no"]
 
@@ -86,9 +90,8 @@ def compact_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _merge_files(spark: SparkSession, data_dir: str, name: str, label: str) -> DataFrame:
+def _merge_files(ld: Loader, name: str) -> DataFrame:
     """Upsert a table's accepted lines into its existing rows by id and write the result."""
-    ld = loader(spark, data_dir, label)
     (run,) = ld.stage_all([name])
     target_cols = ld.schemas[name].names
     source = ld.accepted_rows(run, extra=("arrived_at", "file_path", "line_no")).where(F.col("id").isNotNull())
@@ -97,17 +100,17 @@ def _merge_files(spark: SparkSession, data_dir: str, name: str, label: str) -> D
     merged = upsert_op(existing, latest.select(*target_cols), ["id"])
     path = f"{ld.work_dir}/merged/{name}"
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return ld.spark.read.parquet(path)
 
 
 def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts after re-sent accounts replace their rows and new accounts are added."""
-    return _merge_files(spark, data_dir, "accounts", "merge-accounts")
+    return _merge_files(loader(spark, data_dir, "merge-accounts"), "accounts")
 
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts after the contact files win over the existing rows by id."""
-    return _merge_files(spark, data_dir, "contacts", "upsert-contacts")
+    return _merge_files(loader(spark, data_dir, "upsert-contacts"), "contacts")
 
 
 def sync_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +135,64 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{ld.work_dir}/history/accounts"
     version_history(old, "id", "arrived_at", ["file_path", "line_no"]).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files would change in existing records, field by field; no target is touched.
+
+    Each id's newest accepted line is compared with the target row of that id in the
+    columns that the header names.
+    """
+    ld = loader(spark, data_dir, "preview")
+    snap = ld.state.current()
+    out = spark.createDataFrame([], "table_name string, id string, column_name string, old_value string, new_value string")
+    for run in ld.stage_all():
+        header = [c.column_name for c in ld.bindings[run.name].columns if c is not None]
+        if run.status == "skipped" or "id" not in header:
+            continue
+        winners = merged_winners(ld, run, ld.existing(run.name, snap), keep_old=True).where("NOT _new")
+        changes = field_changes(winners, "id", [c for c in header if c != "id"])
+        out = out.union(changes.select(F.lit(run.name), F.col("id").cast("string"), "column_name", "old_value", "new_value"))
+    return out
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge accounts that were entered twice; one row per removed account and what moved from it.
+
+    Accounts with the same name and country are one account.  The remaining accounts
+    and the repointed cases, contacts and quotes are published together; the removed
+    accounts are kept under ``removed`` in the job's folder.  Contacts of merged accounts
+    may then share an address, which :mod:`quayload.jobs.validation` reports.
+    """
+    ld = loader(spark, data_dir, "duplicate-accounts")
+    snap = ld.state.current()
+    accounts = _merge_files(ld, "accounts")
+    same = {"name": plain_name(F.col("name")), "country": F.col("billing_country")}
+    # Every following step reads the few moved ids.
+    moved_path = f"{ld.work_dir}/moved"
+    superseded(accounts.where("deleted = 0"), "id", same, "date_entered").write.parquet(moved_path)
+    moved = spark.read.parquet(moved_path)
+    accounts.join(moved, "id").write.parquet(f"{ld.work_dir}/removed/accounts")
+
+    runs = [TableRun(name, segment=ld.state.segment_path(name), rewrite=True) for name in ("accounts", "cases", "contacts", "quotes")]
+    counts = moved
+
+    def publishable(run: TableRun) -> None:
+        if run.name == "accounts":
+            rows = accounts.join(moved, "id", "left_anti")
+        else:
+            rows = repointed(ld.existing(run.name, snap), "account_id", moved, "id")
+        rows.select(*ld.schemas[run.name].names).write.parquet(run.segment)
+
+    ld.each(publishable, runs)
+    ld.publish(runs, snap)
+    for run in runs[1:]:
+        named = ld.existing(run.name, snap).groupBy(F.col("account_id").alias("id")).agg(F.count(F.lit(1)).alias(run.name))
+        counts = counts.join(named, "id", "left")
+    return counts.select("id", "survivor_id", *[F.coalesce(r.name, F.lit(0)).cast("bigint").alias(r.name) for r in runs[1:]])
+
+
+def undo_delivery(spark: SparkSession, data_dir: str, since: str = "2026-07-10", before: str = "2026-07-19") -> DataFrame:
+    """Merge all files, then take back those that arrived from ``since`` to before ``before``."""
+    arrived = F.col("arrived_at")
+    return undo(loader(spark, data_dir, "undo-delivery"), (arrived >= F.lit(since).cast("timestamp_ntz")) & (arrived < F.lit(before).cast("timestamp_ntz")))

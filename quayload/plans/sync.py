@@ -48,12 +48,13 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
-def merged_winners(ld: Loader, run: TableRun, existing: DataFrame) -> DataFrame:
+def merged_winners(ld: Loader, run: TableRun, existing: DataFrame, keep_old: bool = False) -> DataFrame:
     """Each id's newest accepted record as the target row it would become.
 
     Columns that the header names come from the record, NULLs too; the others keep
     the old row's value, or take their default in a new row.  A NULL sequence
-    column keeps the old row's number.  ``_new`` marks rows without an old one.
+    column keeps the old row's number.  ``_new`` marks rows without an old one;
+    ``keep_old`` adds the old row as the struct ``_old``.
     """
     names = ld.schemas[run.name].names
     header = {c.column_name for c in ld.bindings[run.name].columns}
@@ -70,7 +71,7 @@ def merged_winners(ld: Loader, run: TableRun, existing: DataFrame) -> DataFrame:
             return F.coalesce(F.col(c), F.col(f"_old.{c}"))
         return F.col(c)
 
-    return joined.select(*[value(c).alias(c) for c in names], F.col("_id").isNull().alias("_new"), *[F.col(c).alias(f"_{c}") for c in NEWEST])
+    return joined.select(*[value(c).alias(c) for c in names], F.col("_id").isNull().alias("_new"), *[F.col(c).alias(f"_{c}") for c in NEWEST], *(["_old"] if keep_old else []))
 
 
 def clashing_ids(winners: DataFrame, existing: DataFrame, c: Constraint) -> DataFrame:
@@ -152,17 +153,17 @@ def sync_tables(ld: Loader) -> DataFrame:
     def sync(run: TableRun) -> None:
         name, names = run.name, ld.schemas[run.name].names
         existing = ld.existing(name, snap)
-        winners = _kept(merged_winners(ld, run, existing), f"{ld.work_dir}/winners/{name}")
+        winners = kept(merged_winners(ld, run, existing), f"{ld.work_dir}/winners/{name}")
         seq = ld.sequences.get(name)
         if seq is not None:
             used = existing.select(seq.column).union(winners.select(seq.column))
             numbered, last = unused_numbers(winners, seq.column, used, snap.sequences[seq.name], seq.increment, [*(f"_{c}" for c in NEWEST[1:]), "id"])
             if last != snap.sequences[seq.name]:
                 run.drawn[seq.name] = last
-                winners = _kept(numbered, f"{ld.work_dir}/numbered/{name}")
+                winners = kept(numbered, f"{ld.work_dir}/numbered/{name}")
         broken = broken_constraints(ld, winners, existing, ld.enabled(name), after).groupBy("id").agg(F.min("constraint_name").alias("constraint_name"))
         action = F.when(F.col("constraint_name").isNotNull(), "set_aside").when(F.col("_new"), "inserted").otherwise("updated")
-        decided = _kept(winners.join(broken, "id", "left").withColumn("action", action), f"{ld.work_dir}/decided/{name}")
+        decided = kept(winners.join(broken, "id", "left").withColumn("action", action), f"{ld.work_dir}/decided/{name}")
         decided.where("action = 'set_aside'").select("constraint_name", *names).write.parquet(f"{ld.work_dir}/set_aside/{name}")
         passed = decided.where("action != 'set_aside'")
         run.segment, run.rewrite = ld.state.segment_path(name), True
@@ -179,7 +180,7 @@ def sync_tables(ld: Loader) -> DataFrame:
     return out
 
 
-def _kept(df: DataFrame, path: str) -> DataFrame:
+def kept(df: DataFrame, path: str) -> DataFrame:
     """The same rows, written once since several steps read them."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
