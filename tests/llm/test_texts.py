@@ -142,6 +142,20 @@ def test_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(7, 2), (9, 3)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(k, " ".join(f"Item{k}x{i}" for i in range(n))) for k, n in enumerate([4, 5, 9, 14, 15, 14])] + [(6, "Item2x0 " * 6), (7, ""), (8, None)]
+    texts = [f"before {text} after" for _, text in items[:7]]
+    texts += [items[3][1].replace("x9", "y9"), items[2][1].upper(), items[2][1][:-8], None, "", "few"]
+    # An item that runs on into the next document isn't in either.
+    texts += [" ".join(items[5][1].split()[:7]), " ".join(items[5][1].split()[7:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (1 << 20, 300):
+        found = find_leaks(docs, benchmark, item_bytes=size).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (8, 2)}
+        assert len(found) == 7
+
+
 def test_leaks_with_changed_words(spark):
     # Short items with 3 of 16 words changed still have more than 80 % of them in order.
     rng = random.Random(8)
