@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 from quayload.llm.tokens import encode
 
 BLOCK_IDS = 1 << 22
+# Texts encoded at a time, which bounds what a worker holds.
+SLICE = 1_500
+# Parts of a file whose offsets are sent to every executor, some 12 bytes each.
+BROADCAST_PARTS = 100_000
 _SCHEMA = "part int, block int, first long, n_ids long, n_texts long, width int, ids binary, low_bits int, low binary, high binary, text_ids array<long>"
 _TEXTS = "id long, start long, n_tokens long, ids binary"
 _SAMPLE = 256
@@ -101,8 +105,8 @@ def _write(tokenizer: str, end_id: int, block_ids: int):
         part, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
         texts, parts, lengths = [], [], []
         for whole in batches:
-            for at in range(0, whole.num_rows, 4000):
-                batch = whole.slice(at, 4000)
+            for at in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(at, SLICE)
                 ids, bounds = encode(batch.column("text"), tokenizer)
                 texts.append(batch.column("id").to_pylist())
                 parts.append(np.insert(ids, bounds[1:], np.uint32(end_id)))
@@ -129,31 +133,37 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, id_col: str = "
     rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(_write(tokenizer, end_id, block_ids), _SCHEMA).write.parquet(path)
 
 
-def _read(batches):
+def _rows(batches):
+    """The file's blocks one at a time, since each holds millions of ids."""
     for batch in batches:
-        for row in batch.to_pylist():
-            ends = EliasFano.read(row).all()
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
-            data = pa.Array.from_buffers(
-                pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64)), pa.py_buffer(ids)]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["text_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), pa.array(ends - starts), data.cast(pa.binary())],
-                ["id", "start", "n_tokens", "ids"],
-            )
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
+
+def _read(batches):
+    for row in _rows(batches):
+        ends = EliasFano.read(row).all()
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
+        data = pa.Array.from_buffers(
+            pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64)), pa.py_buffer(ids)]
+        )
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row["text_ids"], pa.int64()), pa.array(starts + row["first"] + row["before"]), pa.array(ends - starts), data.cast(pa.binary())],
+            ["id", "start", "n_tokens", "ids"],
+        )
 
 
 def _read_some(wanted: frozenset[int]):
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                select, rows = EliasFano.read(row).selector(), []
-                for k in (k for k, text in enumerate(row["text_ids"]) if text in wanted):
-                    start, end = select(k - 1) if k else 0, select(k)
-                    ids = np.frombuffer(row["ids"], f"<u{row['width']}", end - start, start * row["width"]).astype("<u4")
-                    rows.append({"id": row["text_ids"][k], "start": start + row["first"] + row["before"], "n_tokens": end - start, "ids": ids.tobytes()})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
+        for row in _rows(batches):
+            select, rows = EliasFano.read(row).selector(), []
+            for k in (k for k, text in enumerate(row["text_ids"]) if text in wanted):
+                start, end = select(k - 1) if k else 0, select(k)
+                ids = np.frombuffer(row["ids"], f"<u{row['width']}", end - start, start * row["width"]).astype("<u4")
+                rows.append({"id": row["text_ids"][k], "start": start + row["first"] + row["before"], "n_tokens": end - start, "ids": ids.tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())]))
 
     return run
 
@@ -168,7 +178,8 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
         offsets.append((row["part"], before))
         before += row["n"]
     parts = spark.createDataFrame(offsets, "part int, before long")
-    return blocks.join(parts, "part")
+    # Broadcast, the ids themselves aren't shuffled.
+    return blocks.join(F.broadcast(parts) if len(offsets) <= BROADCAST_PARTS else parts, "part")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
