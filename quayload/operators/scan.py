@@ -307,10 +307,10 @@ def rechunk_csv(lines: DataFrame, n: int = 4, root: str = DEFAULT_ROOT) -> DataF
 
 
 def write_chunks(chunks: DataFrame, out_dir: str) -> None:
-    """Write one headerless text file per (file, chunk)."""
-    keyed = chunks.select(
-        F.regexp_replace("file_path", r"[^A-Za-z0-9._-]", "_").alias("source"),
-        "chunk",
-        F.col("raw").alias("value"),
-    )
+    """Write one headerless text file per (file, chunk).
+
+    The folder ``source=<file_path>`` has the path's special characters escaped, so
+    that different files never share one and reading gives the path back.
+    """
+    keyed = chunks.select(F.col("file_path").alias("source"), "chunk", F.col("raw").alias("value"))
     keyed.repartition("source", "chunk").write.mode("overwrite").partitionBy("source", "chunk").text(out_dir)

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from load_lines import lines_frame
 
+from quayload.operators.scan import rechunk_csv, write_chunks
 from quayload.sources import lines as lines_mod
 
 
@@ -49,3 +51,12 @@ def test_only_line_feeds_end_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"id,name\r\n1,one\rtwo\r\n\n2,x")
     got = lines_mod.read_load_directory(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [(r["line_no"], r["raw"]) for r in got] == [(1, "id,name\r"), (2, "1,one\rtwo\r"), (3, ""), (4, "2,x")]
+
+
+def test_chunks_of_similar_file_names_stay_apart(spark, tmp_path):
+    files = {f"load/{name}.csv/{part}": ["id", *(f"{name} {i}" for i in range(5)), ""] for name in ("a b", "a_b", "a%b") for part in ("x=1", "x_1")}
+    chunks = rechunk_csv(lines_frame(spark, files), 2)
+    write_chunks(chunks, str(tmp_path / "chunks"))
+    written = spark.read.text(str(tmp_path / "chunks"))
+    assert sorted(map(tuple, written.select("source", "chunk", "value").collect())) == sorted(map(tuple, chunks.collect()))
+    assert len(list((tmp_path / "chunks").glob("*/*/*.txt"))) == 2 * len(files)
