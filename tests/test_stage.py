@@ -2,11 +2,12 @@
 
 import os
 
+from load_lines import lines_frame
 from pyspark.sql import functions as F
 
-from quayload.operators.scan import collect_bindings
+from quayload.operators.scan import bind, collect_bindings
 from quayload.operators.stage import convert_field, stage, table_records
-from quayload.spec import collect_specs
+from quayload.spec import collect_specs, spec_from_schema
 
 
 def test_staged_values_equal_inline_conversions(spark, sf):
@@ -27,3 +28,16 @@ def test_staged_values_equal_inline_conversions(spark, sf):
         assert inline.exceptAll(staged).count() == 0, name
         checked += 1
     assert checked > 0
+
+
+def test_a_filter_on_the_outcome_parses_lines_once(spark):
+    lines = lines_frame(spark, {"load/t.csv/a": ["id,name", "1,x", "y,z"]})
+    binding = bind("t", ["id", "name"], spec_from_schema("t", spark.sql("SELECT 1 id, 'x' name").schema))
+    staged = stage(lines, binding)
+    rejected = staged.where("reject IS NOT NULL")
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    assert parses(rejected) == parses(staged)
+    assert [(r["line_no"], r["reject"]["reason"]) for r in rejected.collect()] == [(3, "bad_number")]
