@@ -7,10 +7,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quayload.llm import edited_tokens, toxicity
-from quayload.llm.decontaminate import find_leaks
+from quayload.llm.decontaminate import RANK, _buckets, find_leaks, latent_basis
 from quayload.llm.packing import pack_sequences
 from quayload.llm.pages import extract_text, main_text
 from quayload.llm.token_store import EliasFano, read_texts, read_token_file, write_token_file
+from quayload.llm.text import words
 from quayload.llm.tokens import encode
 
 PARTS = ["the", " a", " ", "  ", "\n", " word", "é", " 123", "'s", "!!", "　", "\xa0", "<|endoftext|>"]
@@ -171,3 +172,13 @@ def test_leaks_with_changed_words(spark):
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
     assert found <= {(k, k) for k in range(100)}
     assert len(found) >= 90
+
+
+def test_latent_basis_comes_from_all_documents(spark):
+    rng = np.random.default_rng(1)
+    texts = [(" ".join(f"w{i}" for i in rng.zipf(1.5, 20) % 500),) for _ in range(8_000)]
+    docs = spark.createDataFrame(texts, "text string")
+    frequent = np.concatenate([_buckets(g) for g in words(pa.array([" ".join(f"w{i}" for i in range(1, 30))]), lower=True)])
+    # However the documents are dealt to the tasks, the directions are the same.
+    one, other = (np.abs(latent_basis(docs.repartition(n))[frequent, :RANK]) for n in (2, 3))
+    assert np.allclose(one, other, rtol=1e-3, atol=1e-4 * one.max())
