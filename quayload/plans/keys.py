@@ -4,6 +4,8 @@ A :class:`KeyIndex` keeps one row per key value: the key, its constraint and the
 row that holds it.  Keys lie in buckets by their hash, one folder per bucket, and
 every load adds its new keys as files of its own.  A load reads only the buckets
 its keys fall in and compares full keys there; it never reads the loaded rows.
+Files that wait are loaded several at a time, each keeping its place in the order,
+so that the saved keys are read a few times and not once for every file.
 """
 
 from __future__ import annotations
@@ -18,8 +20,11 @@ from quayload.operators.constraints import Constraint
 from quayload.plans.load import Loader, TableRun
 
 BUCKETS = 32
+# Waiting files are loaded together up to at least so many lines.
+LEAST_LINES = 10_000
 _KEY = ["constraint_name", "key"]
 _SAVED = "constraint_name string, key string, holder_file string, holder_line_no int, bucket int"
+_LINES = "file_path string, line_no int, constraint_name string, key_values array<string>, key string, bucket int, file_no int"
 CLASHES = "constraint_name string, table_name string, file_path string, line_no int, key_values array<string>, holder_file string, holder_line_no int"
 
 
@@ -62,13 +67,16 @@ class KeyIndex:
     def load(self, keys: DataFrame, path: str) -> DataFrame:
         """Check one load's keys against the saved ones and each other, then save the new ones.
 
-        ``keys`` come from :func:`constraint_keys` and should be a written table;
-        ``path`` receives what the load found.  Returns the rows whose key an earlier
+        ``keys`` come from :func:`constraint_keys`, with each line's place in the
+        order of files as ``file_no`` if there are several, and should be a written
+        table; ``path`` receives what the load found.  Returns the rows whose key an earlier
         row holds, with that row.  A load's buckets are at most all of them, so
         their numbers are few.
         """
+        if "file_no" not in keys.columns:
+            keys = keys.withColumn("file_no", F.lit(0))
         touched = [r["bucket"] for r in keys.select("bucket").distinct().collect()]
-        first = keys.groupBy(*_KEY, "bucket").agg(F.min(F.struct("file_path", "line_no")).alias("first"))
+        first = keys.groupBy(*_KEY, "bucket").agg(F.min(F.struct("file_no", "line_no", "file_path")).alias("first"))
         held = first.join(self.saved(touched).drop("bucket"), _KEY, "left").select(
             *_KEY,
             "bucket",
@@ -85,12 +93,28 @@ class KeyIndex:
         return self.spark.read.parquet(f"{path}/clashes")
 
 
+def in_turns(lines: list[int], saved: int, least: int = LEAST_LINES) -> list[int]:
+    """The turn in which each file is loaded, for files of so many lines in order.
+
+    A turn takes files until they have as many lines as everything before them, so
+    the number of turns grows with the logarithm of all lines, and reading the
+    saved keys in every turn costs no more than the lines themselves.
+    """
+    turns, turn, held = [], 0, 0
+    for n in lines:
+        if held >= max(saved, least):
+            turn, saved, held = turn + 1, saved + held, 0
+        turns.append(turn)
+        held += n
+    return turns
+
+
 def check_files(ld: Loader) -> DataFrame:
     """Load the unique keys of every file in order of arrival and list the lines whose key is taken.
 
-    Existing rows come first and are read once, to start the index.  Each file is
-    a load of its own: it reads the saved keys, not the rows.  A line that
-    clashes still holds its other keys.
+    Existing rows come first and are read once, to start the index.  Files are
+    loaded in turns (see :func:`in_turns`) that read the saved keys, not the rows.
+    A line that clashes still holds its other keys.
     """
     snap = ld.state.current()
     runs = [r for r in ld.stage_all() if r.status != "skipped"]
@@ -105,12 +129,17 @@ def check_files(ld: Loader) -> DataFrame:
         index = KeyIndex(ld.spark, f"{folder}/index")
         old = ld.existing(run.name, snap).withColumns({"file_path": F.lit("target"), "line_no": F.lit(0)})
         index.add(constraint_keys(old, rules).dropDuplicates(_KEY).withColumnsRenamed({"file_path": "holder_file", "line_no": "holder_line_no"}))
-        accepted = ld.accepted_rows(run, extra=("file_path", "line_no"))
-        constraint_keys(accepted, rules).write.partitionBy("file_path").parquet(f"{folder}/lines")
-        keys = ld.spark.read.parquet(f"{folder}/lines")
-        files = run.staged.groupBy("file_path").agg(F.min("arrived_at").alias("at")).orderBy("at", "file_path").collect()
-        for i, f in enumerate(files):
-            clashes = index.load(keys.where(F.col("file_path") == f["file_path"]), f"{folder}/load-{i}")
+        files = run.staged.groupBy("file_path").agg(F.min("arrived_at").alias("at"), F.count(F.lit(1)).alias("n")).orderBy("at", "file_path").collect()
+        if not files:
+            return
+        turns = in_turns([f["n"] for f in files], old.count())
+        # One small row per file.
+        order = ld.spark.createDataFrame([(f["file_path"], i, t) for i, (f, t) in enumerate(zip(files, turns))], "file_path string, file_no int, turn int")
+        keys = constraint_keys(ld.accepted_rows(run, extra=("file_path", "line_no")), rules)
+        keys.join(F.broadcast(order), "file_path").write.partitionBy("turn").parquet(f"{folder}/lines")
+        keys = ld.spark.read.schema(f"{_LINES}, turn int").parquet(f"{folder}/lines")
+        for turn in range(turns[-1] + 1):
+            clashes = index.load(keys.where(F.col("turn") == turn), f"{folder}/load-{turn}")
             found[run.name].append(clashes.withColumn("table_name", F.lit(run.name)))
 
     ld.each(check, runs)

@@ -8,7 +8,7 @@ from quayload.jobs.staging import salvage
 from quayload.operators.catalog import propose_changes
 from quayload.operators.constraints import Constraint
 from quayload.operators.history import version_history
-from quayload.plans.keys import KeyIndex, check_files, constraint_keys
+from quayload.plans.keys import KeyIndex, check_files, constraint_keys, in_turns
 from quayload.plans.load import LoadInputs, Loader
 from quayload.plans.state import new_work_dir
 from quayload.sources.lines import materialize_lines, read_load_directory
@@ -123,3 +123,21 @@ def test_proposed_changes(spark):
         ("new", "MIXED", "add", "VARCHAR2", 10, 2),
         ("bare", "ONLY", "add", "VARCHAR2", 1, 0),
     }
+
+def test_turns_stay_few_and_change_no_clash(spark, tmp_path, monkeypatch):
+    assert in_turns([10] * 3, 0, 10) == [0, 1, 2] and in_turns([], 5) == []
+    turns = in_turns([100] * 10_000, 5_000)
+    assert turns == sorted(turns) and turns[-1] < 10
+
+    files = {f"load/t.csv/{n}": ["id,a,b", *(f"{k % (n + 2)},x,{k}" for k in range(4))] for n in range(6)}
+    spark.createDataFrame([("1", "x", "y")], "id string, a string, b string").write.parquet(str(tmp_path / "t"))
+    specs = {"t": spec_from_schema("t", spark.read.parquet(str(tmp_path / "t")).schema)}
+
+    def clashes():
+        inputs = LoadInputs(lines_frame(spark, files), None, None, None, {"t": str(tmp_path / "t")})
+        found = check_files(Loader(spark, inputs, new_work_dir(spark, "turns"), specs=specs, constraints=RULES, sequences=False))
+        return sorted(map(str, found.collect()))
+
+    together = clashes()
+    monkeypatch.setattr("quayload.plans.keys.in_turns", lambda lines, saved: list(range(len(lines))))
+    assert together == clashes() and together
