@@ -1,6 +1,7 @@
 """Post-load transforms: conditional updates, sequence numbering and merges."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayload.operators.transform import fill_sequence, latest_per_key, update_where, upsert
 
@@ -55,3 +56,10 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame(rows, "k string, t int, v string")
     got = {r["k"]: (r["v"], r["versions"]) for r in latest_per_key(df, ["k"], ["t"]).collect()}
     assert got == {"x": ("new", 2), "y": ("only", 1)}
+
+
+def test_numbering_deals_many_rows_over_several_tasks(spark):
+    rows = spark.range(500_001).withColumn("n", F.lit(None).cast("bigint"))
+    filled = fill_sequence(rows, "n", 1, order_by=["id"], flag=None).df
+    assert filled.where("n = id + 1").count() == 500_001
+    assert filled.select(F.spark_partition_id()).distinct().count() == 3
