@@ -6,7 +6,8 @@ from load_lines import lines_frame
 from pyspark.sql import functions as F
 
 from quayload.operators.scan import bind, collect_bindings
-from quayload.operators.stage import convert_field, stage, table_records
+from quayload.functions.convert import DEFAULT_DATE_MASK, LOB_STAGING_BYTES
+from quayload.operators.stage import _conversions, convert_field, stage, table_records
 from quayload.spec import collect_specs, spec_from_schema
 
 
@@ -41,3 +42,13 @@ def test_a_filter_on_the_outcome_parses_lines_once(spark):
 
     assert parses(rejected) == parses(staged)
     assert [(r["line_no"], r["reject"]["reason"]) for r in rejected.collect()] == [(3, "bad_number")]
+
+
+def test_later_files_of_a_table_reuse_its_expressions(spark):
+    binding = bind("t", ["id", "name"], spec_from_schema("t", spark.sql("SELECT 1 id, 'x' name").schema))
+    made = []
+    for n in (1, 2):
+        lines = lines_frame(spark, {f"load/t.csv/{n}": ["id,name", f"{n},x"]})
+        made.append(_conversions(spark.sparkContext, binding, DEFAULT_DATE_MASK, LOB_STAGING_BYTES))
+        assert stage(lines, binding).first()["id"] == n
+    assert made[0] is made[1]
