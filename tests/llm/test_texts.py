@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quayload.llm import edited_tokens, toxicity
+from quayload.llm import edited_tokens, tokens, toxicity
 from quayload.llm.decontaminate import RANK, _buckets, find_leaks, latent_basis
 from quayload.llm.packing import pack_sequences
 from quayload.llm.pages import extract_text, main_text
@@ -32,6 +32,26 @@ def test_encode_equals_the_tokenizer(tokenizer):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_encoded_together_and_once(tokenizer, monkeypatch):
+    plain, asked = Tokenizer.from_file(tokenizer), []
+
+    class Counting:
+        def encode(self, text, **options):
+            return plain.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokens, "load", lambda path: Counting())
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}x{chr(97 + i // 676)}" for i in range(2000)]
+    text = " ".join(words)
+    for again in (text, " ".join(reversed(words))):
+        ids, _ = encode(pa.array([again]), tokenizer)
+        assert ids.tolist() == plain.encode(again, add_special_tokens=False).ids
+    assert len(asked) <= 30
+
+
 def test_elias_fano():
     for values in ([], [0], [0, 0, 5, 5, 900], np.cumsum(np.arange(2000) % 97).tolist()):
         packed = EliasFano.pack(np.array(values, np.int64))
