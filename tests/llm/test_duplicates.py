@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from quayload.llm import minhash
 from quayload.llm.components import components
 from quayload.llm.embeddings import near_duplicate_vectors
@@ -80,8 +81,21 @@ def test_components_are_compared_across_blocks(spark, monkeypatch):
     component = {i: 0 if i < 30 else 30 if i < 50 else i - i % 3 for i in range(90)}
     placed = spark.createDataFrame([(7, i, c) for i, c in component.items()], "bucket long, id long, component long")
     links = minhash._rest(spark.range(90).selectExpr("id", "'one and the same text' AS text"), placed, 5, 80).collect()
-    found = {tuple(sorted((component[r["a"]], component[r["b"]]))) for r in links}
-    assert found == set(itertools.combinations(sorted(set(component.values())), 2))
+    found = [(component[r["a"]], component[r["b"]]) for r in links]
+    assert all(a != b for a, b in found)
+    assert set(smallest_reachable(set(component.values()), found).values()) == {0}
+    # Each text equals one other, so that no link can stand for another one.
+    texts = spark.range(90).selectExpr("id", "concat_ws(' ', id % 45, id % 45 + 100, id % 45 + 200) AS text")
+    links = minhash._rest(texts, placed.withColumn("component", placed["id"]), 2, 80).collect()
+    assert sorted(tuple(sorted((r["a"], r["b"]))) for r in links) == [(i, i + 45) for i in range(45)]
+
+
+def test_a_block_of_copies_is_joined_by_few_links():
+    n = 40
+    table = pa.table({"pair": [1] * n, "side": [0] * n, "component": range(n), "id": range(n), "text": ["some words that all texts share"] * n})
+    links = minhash._compare(2, 80)(table).to_pylist()
+    assert set(smallest_reachable(range(n), [(r["a"], r["b"]) for r in links]).values()) == {0}
+    assert len(links) == n - 1
 
 
 def test_near_duplicates_of_nothing(spark):
@@ -143,3 +157,13 @@ def test_passages_equal_brute_force(spark, texts):
         want[i] = (len(w), keep.count(False), " ".join(x for x, y in zip(w, keep) if y).encode())
     got = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), length=length).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], bytes(r["kept"])) for r in got} == want
+
+
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    passage, ends = some(55), [(some(30), some(40)) for _ in range(3)]
+    texts = [f"{a} {passage} {b}" for a, b in ends] + [some(100)]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, n_chars long")
+    cut = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert cut == {**{i: a + b for i, (a, b) in enumerate(ends)}, 3: texts[3]}
